@@ -9,7 +9,9 @@ included; in append mode each hour is written once, ranked, when it closes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagjoy.operators import aggregates
@@ -18,6 +20,30 @@ from tagjoy.plans import watermark as plan
 from tagjoy.sinks import files
 
 
+ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+@contextmanager
+def current_batch_watermark(spark: SparkSession):
+    """Start queries inside this block to judge late rows by their own batch's watermark.
+
+    Since Spark 3.4, queries that may chain stateful operators filter late
+    rows with the *previous* batch's watermark, so a straggler can survive
+    one extra batch.  These jobs have a single stateful operator, and with
+    that mode off each batch drops rows of hours its watermark has closed.
+    The setting is captured when a query starts and restored afterwards.
+    """
+    old = spark.conf.get(ALLOW_MULTIPLE, None)
+    spark.conf.set(ALLOW_MULTIPLE, "false")
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(ALLOW_MULTIPLE)
+        else:
+            spark.conf.set(ALLOW_MULTIPLE, old)
+
+
 def hourly_first_scores(posts_stream: DataFrame, delay_seconds: int = plan.DELAY_SECONDS) -> DataFrame:
     """Streaming aggregate of the first score per creation hour and tag."""
     rows = sliding.emoji_rows(posts_stream)
