@@ -7,7 +7,8 @@ windows, so assigning rows to windows directly multiplies the input.
 Instead rows are first reduced per *pane* - the slices of ``gcd(length,
 slide)`` seconds that all windows are unions of - and only the reduced pane
 results are fanned out to their windows and merged.  This needs an
-associative reduction, which ``first_of`` is.
+associative reduction: the least packed ``(arrival, id)`` key and the score
+that goes with it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagjoy.functions.time import MICROS_PER_SECOND, epoch_micros, interval_end
-from tagjoy.operators.aggregates import first_of
+from tagjoy.operators.aggregates import arrival_order_key, id_of_order_key
 
 
 def with_batch_end(df: DataFrame, seconds: int = 3600, time_col: str = "arrival_ts",
@@ -54,19 +55,18 @@ def sliding_first_score(rows: DataFrame, length_s: int, slide_s: int,
     length_us, slide_us = length_s * MICROS_PER_SECOND, slide_s * MICROS_PER_SECOND
     us = epoch_micros(time_col)
     pane_start = us - F.pmod(us, F.lit(pane_us))
-    panes = (rows.withColumn("_pane", pane_start)
+    panes = (rows.withColumn("_pane", pane_start).withColumn("_key", arrival_order_key(time_col, id_col))
              .groupBy("_pane", *keys)
-             .agg(first_of(time_col, id_col).alias("first")))
+             .agg(F.min("_key").alias("_key"), F.min_by("count_smiles", "_key").alias("count_smiles")))
     if length_s == slide_s:
         merged = panes.withColumn("_end", F.col("_pane") + F.lit(slide_us)).drop("_pane")
     else:
         merged = (panes
                   .withColumn("_end", F.explode(_pane_windows(F.col("_pane"), pane_us, length_us, slide_us)))
                   .groupBy("_end", *keys)
-                  .agg(F.min("first").alias("first")))
-    return merged.select(F.timestamp_micros("_end").alias("window_end"), *keys,
-                         F.col("first.count_smiles").alias("count_smiles"),
-                         F.col("first.post_id").alias("first_post_id"))
+                  .agg(F.min_by("count_smiles", "_key").alias("count_smiles"), F.min("_key").alias("_key")))
+    return merged.select(F.timestamp_micros("_end").alias("window_end"), *keys, "count_smiles",
+                         id_of_order_key("_key").alias("first_post_id"))
 
 
 def sliding_counts(rows: DataFrame, length_s: int, slide_s: int, keys=("hashtag",),
