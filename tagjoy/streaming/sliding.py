@@ -29,9 +29,8 @@ def closed_window_keys(posts_stream: DataFrame, length_s: int = plan.WINDOW_SECO
     rows = plan.emoji_rows(df)
     return (rows.withWatermark("arrival_ts", f"{watermark_seconds} seconds")
             .groupBy(F.window("arrival_ts", f"{length_s} seconds", f"{slide_s} seconds"), "hour_ts", "hashtag")
-            .agg(aggregates.first_of(id_col=id_col).alias("first"))
-            .select(F.col("window.end").alias("window_end"), "hour_ts", "hashtag",
-                    F.col("first.count_smiles").alias("count_smiles")))
+            .agg(F.min_by("count_smiles", aggregates.arrival_order_key("arrival_ts", id_col)).alias("count_smiles"))
+            .select(F.col("window.end").alias("window_end"), "hour_ts", "hashtag", "count_smiles"))
 
 
 def report_closed_windows(out_dir: str, n: int = plan.TOP_N):

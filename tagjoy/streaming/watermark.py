@@ -49,10 +49,10 @@ def hourly_first_scores(posts_stream: DataFrame, delay_seconds: int = plan.DELAY
     rows = sliding.emoji_rows(posts_stream)
     return (rows.withWatermark("created_ts", f"{delay_seconds} seconds")
             .groupBy(F.window("created_ts", "3600 seconds"), "hashtag")
-            .agg(aggregates.first_of().alias("first"))
-            .select(F.col("window.start").alias("hour_ts"), "hashtag",
-                    F.col("first.count_smiles").alias("count_smiles"),
-                    F.col("first.post_id").alias("first_post_id")))
+            .agg(F.min(aggregates.arrival_order_key()).alias("_key"),
+                 F.min_by("count_smiles", aggregates.arrival_order_key()).alias("count_smiles"))
+            .select(F.col("window.start").alias("hour_ts"), "hashtag", "count_smiles",
+                    aggregates.id_of_order_key("_key").alias("first_post_id")))
 
 
 def score_updates_stream(posts_stream: DataFrame, out_dir: str, checkpoint: str,
