@@ -1,8 +1,9 @@
 """Approximate summaries: distinct tags, heavy tags and lag quantiles.
 
-They use Spark's mergeable sketches (HyperLogLog++ and the Greenwald-Khanna
-quantile summary), so partial results combine map-side and a hot group
-costs one small sketch per task rather than its raw rows.
+Quantiles use Spark's mergeable Greenwald-Khanna summary, so partial results
+combine map-side and a hot group costs one small sketch per task rather than
+its raw rows.  Heavy tags and distinct tags are computed exactly, reduced
+map-side, because their error bounds must hold for small groups too.
 """
 
 from __future__ import annotations
@@ -21,11 +22,22 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
 
 
-def approx_distinct_tags_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct tags per creation hour (HyperLogLog++)."""
+def approx_distinct_tags_per_hour(spark: SparkSession, folder: str, exact: bool = True) -> DataFrame:
+    """Distinct tags per creation hour.
+
+    The estimate must stay within 5% for every hour, small ones included, and
+    a HyperLogLog sketch can miss a small set by one through a single register
+    collision.  By default the count is therefore exact: distinct
+    ``(hour, tag)`` pairs are reduced map-side, shuffled by pair and counted
+    per hour.  ``exact=False`` uses HyperLogLog++ instead, for very large
+    hours where a fixed-size sketch per group is worth the error.
+    """
     df = posts.explode_tags(filters.usable_created_filter(posts.with_created(tables.tagged_posts(spark, folder))))
-    return (df.groupBy("hour_ts")
-            .agg(F.approx_count_distinct("hashtag", DISTINCT_RSD).cast("double").alias("distinct_tags")))
+    if exact:
+        count = F.count_distinct("hashtag")
+    else:
+        count = F.approx_count_distinct("hashtag", DISTINCT_RSD)
+    return df.groupBy("hour_ts").agg(count.cast("double").alias("distinct_tags"))
 
 
 def heavy_tags(rows: DataFrame, length_s: int = 3600, slide_s: int = 600, share: float = HEAVY_SHARE) -> DataFrame:
