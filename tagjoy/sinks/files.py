@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tagjoy.functions import time
 
 # Options that keep any string value intact through a CSV round trip:
-# quoting of commas, quotes and line breaks, and no trimming of blanks.
+# quoting of commas, quotes and line breaks, no trimming of blanks, and an
+# explicit null marker so that an empty string stays an empty string.
 CSV_OPTIONS = {
     "header": "true",
     "quoteAll": "true",
@@ -23,7 +24,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": None,
+    "nullValue": "\\N",
 }
 
 
