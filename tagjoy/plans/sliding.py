@@ -15,7 +15,7 @@ group limit on both sides of its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagjoy.functions import tags
@@ -57,11 +57,15 @@ def sliding_ranking(posts_df: DataFrame, length_s: int = WINDOW_SECONDS, slide_s
 
 
 def report_rows(ranked: DataFrame) -> DataFrame:
-    """Report lines ``yyyy-MM-dd HH, tag, score`` per ranked row, with the window's row count."""
-    counts = ranked.groupBy("window_end").agg(F.count(F.lit(1)).alias("n_rows"))
-    return (ranked.join(counts, "window_end")
-            .select("window_end", "rank", tags.report_line("hour_ts", "hashtag", "count_smiles").alias("line"),
-                    "n_rows"))
+    """Report lines ``yyyy-MM-dd HH, tag, score`` per ranked row, with the window's row count.
+
+    The ranked rows are already hash-partitioned by ``window_end``, so the
+    count over that partition adds no shuffle.
+    """
+    per_window = Window.partitionBy("window_end")
+    return ranked.select("window_end", "rank",
+                         tags.report_line("hour_ts", "hashtag", "count_smiles").alias("line"),
+                         F.count(F.lit(1)).over(per_window).alias("n_rows"))
 
 
 def leader_changes(ranked: DataFrame, slide_s: int = SLIDE_SECONDS) -> DataFrame:
