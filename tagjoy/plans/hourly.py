@@ -158,7 +158,7 @@ def daily_smile_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return rank_distinct_scores(cands, ("day",)).select("day", "hashtag", "count_smiles")
 
 
-# --- reference SQL (DuckDB over the stored tables) --------------------------
+# --- DuckDB check SQL (over the stored tables) ---- --------------------------
 
 _CANDIDATES_SQL = f"""
   SELECT p.*, {q.hour_of('created_ts')} AS hour_ts, {q.batch_end_of('arrival_ts')} AS batch_end,

@@ -140,7 +140,7 @@ def per_batch_apply(spark: SparkSession, folder: str) -> DataFrame:
         F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
 
 
-# --- reference SQL (DuckDB over the stored tables) --------------------------
+# --- DuckDB check SQL (over the stored tables) ---- --------------------------
 
 KEYWORD_FILTER_SQL = """
 SELECT j.job, s.status_id, s.arrival_ts

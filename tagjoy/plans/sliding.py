@@ -155,7 +155,7 @@ def first_score_changes(spark: SparkSession, folder: str) -> DataFrame:
     return score_changes(sliding_window(spark, folder))
 
 
-# --- reference SQL (DuckDB over the stored tables) --------------------------
+# --- DuckDB check SQL (over the stored tables) ---- --------------------------
 
 _EMOJI_ROWS_SQL = f"""
   SELECT p.post_id, p.arrival_ts, p.count_smiles, {q.hour_of('p.created_ts')} AS hour_ts, t.hashtag

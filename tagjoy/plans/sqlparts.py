@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries of the plans.
+"""DuckDB SQL fragments shared by the check queries of the plans.
 
 They restate, in SQL over the stored tables, the rules the Spark plans
 implement: when a creation text is usable, the UTC hour, trigger batches and

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python computations
+"""Queries without DuckDB check SQL, checked against plain-Python computations
 over the same stored rows, and approximate queries against exact answers."""
 
 import datetime as dt
