@@ -94,14 +94,35 @@ def utc_wall_clock(ts) -> Column:
     return F.timestamp_add("MICROSECOND", F.pmod(us, F.lit(MICROS_PER_DAY)), day)
 
 
+def _two_digits(value: Column) -> Column:
+    return F.lpad(value.cast("long").cast("string"), 2, "0")
+
+
+def _utc_clock_parts(ts):
+    """UTC date text and zero-padded hour, minute and second of an instant.
+
+    Built from epoch arithmetic: formatting even a ``timestamp_ntz`` goes
+    through the session zone and shifts wall times a zone skips.
+    """
+    us = epoch_micros(ts)
+    of_day = F.pmod(us, F.lit(MICROS_PER_DAY))
+    seconds = ((of_day - F.pmod(of_day, F.lit(MICROS_PER_SECOND))) / F.lit(MICROS_PER_SECOND)).cast("long")
+    hour = _two_digits(F.floor(seconds / 3600))
+    minute = _two_digits(F.floor(F.pmod(seconds, F.lit(3600)) / 60))
+    second = _two_digits(F.pmod(seconds, F.lit(60)))
+    return utc_date(ts).cast("string"), hour, minute, second
+
+
 def hour_label(ts) -> Column:
     """The UTC date and hour as ``yyyy-MM-dd HH``."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd HH")
+    day, hour, _, _ = _utc_clock_parts(ts)
+    return F.concat(day, F.lit(" "), hour)
 
 
 def utc_seconds_text(ts) -> Column:
     """The instant in UTC as ``yyyy-MM-dd HH:mm:ss`` (fraction dropped)."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd HH:mm:ss")
+    day, hour, minute, second = _utc_clock_parts(ts)
+    return F.concat(day, F.lit(" "), hour, F.lit(":"), minute, F.lit(":"), second)
 
 
 def iso_utc_text(ts) -> Column:
@@ -114,7 +135,8 @@ def iso_utc_text(ts) -> Column:
         .when(F.pmod(frac, F.lit(1000)) == 0, F.concat(F.lit("."), F.lpad((frac / 1000).cast("long").cast("string"), 3, "0")))
         .otherwise(F.concat(F.lit("."), F.lpad(frac.cast("string"), 6, "0")))
     )
-    return F.concat(F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("Z"))
+    day, hour, minute, second = _utc_clock_parts(ts)
+    return F.concat(day, F.lit("T"), hour, F.lit(":"), minute, F.lit(":"), second, fraction, F.lit("Z"))
 
 
 def format_created_at(c) -> Column:
