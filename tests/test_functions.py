@@ -100,3 +100,15 @@ def test_hashtag_texts(spark):
     df = spark.createDataFrame([({"hashtags": [{"text": "A", "indices": None}, {"text": None, "indices": None}]},),
                                 ({"hashtags": None},), (None,)], schema)
     assert [r[0] for r in df.select(tags.hashtag_texts("e")).collect()] == [["A", None], [], []]
+
+
+def test_labels_on_a_skipped_local_hour(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = values(spark, time.hour_label(time.parse_created_at("v")), ["2026-03-08T02:30:00Z"])
+        iso = values(spark, time.format_created_at("v"), ["2026-03-08T02:30:00.5Z"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ["2026-03-08 02"]
+    assert iso == ["2026-03-08T02:30:00.500Z"]
