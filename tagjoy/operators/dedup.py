@@ -1,28 +1,40 @@
 """Collapsing redelivered statuses.
 
 A stream may deliver a status more than once - as an exact copy, or later
-with only the arrival time changed.  Groups are per status id and hold a
-handful of deliveries, so a window partitioned by id stays small whatever
-the data size.
+with only the arrival time changed - and one status's copies may make up a
+large share of all rows.  So nothing here gathers a status's deliveries in
+one task: the earliest arrival per id is a hash aggregate with a map-side
+partial step (each task ships one row per id), and picking the rows that
+match it is an equi-join that adaptive execution splits when one id is hot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def first_arrivals(statuses: DataFrame, id_col: str = "status_id", time_col: str = "arrival_ts") -> DataFrame:
+    """``(id, first arrival)`` per id."""
+    return statuses.groupBy(id_col).agg(F.min(time_col).alias(time_col))
+
+
 def first_deliveries(statuses: DataFrame, id_col: str = "status_id", time_col: str = "arrival_ts") -> DataFrame:
     """Keep, per id, only the rows with the least arrival time (exact copies of it stay)."""
-    w = Window.partitionBy(id_col)
-    return (statuses.withColumn("_first", F.min(time_col).over(w))
-            .where(F.col(time_col) == F.col("_first")).drop("_first"))
+    return statuses.join(first_arrivals(statuses, id_col, time_col), [id_col, time_col], "left_semi")
 
 
 def one_row_per_id(statuses: DataFrame, id_col: str = "status_id", time_col: str = "arrival_ts") -> DataFrame:
-    """Keep exactly one row per id: one of its earliest deliveries."""
-    w = Window.partitionBy(id_col).orderBy(F.col(time_col).asc())
-    return statuses.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """Keep exactly one row per id: one of its earliest deliveries.
+
+    The row is the least whole record among the earliest ones, chosen by an
+    aggregate that combines map-side, so a hot id costs one row per task.
+    """
+    others = [c for c in statuses.columns if c not in (id_col, time_col)]
+    picked = (statuses.groupBy(id_col)
+              .agg(F.min(F.struct(F.col(time_col).alias("_t"), *[F.col(c) for c in others])).alias("_row")))
+    return picked.select(id_col, *[F.col(f"_row.{c}").alias(c) for c in others],
+                         F.col("_row._t").alias(time_col)).select(*statuses.columns)
 
 
 def delivery_summary(statuses: DataFrame, id_col: str = "status_id", time_col: str = "arrival_ts") -> DataFrame:

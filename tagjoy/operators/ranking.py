@@ -28,10 +28,17 @@ def top_n_per_group(df: DataFrame, group_cols, order_cols, n: int, rank_col: str
     return ranked.drop("_rn")
 
 
-def number_within_group(df: DataFrame, group_cols, order_cols, rank_col: str = "rn") -> DataFrame:
-    """Number every row of each group from 1 by ``order_cols``."""
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return df.withColumn(rank_col, F.row_number().over(w))
+def number_within_group(df: DataFrame, group_cols, order_cols, rank_col: str = "rn",
+                        num_partitions: int | None = None) -> DataFrame:
+    """Number every row of each group from 1 by ``order_cols`` (unique within a group).
+
+    A window partitioned by the group would sort a hot group in one task;
+    this is ``global_rank`` per group instead: rows are range-partitioned by
+    group and order, so a hot group spans several partitions, and each
+    partition's slice of a group is offset by the rows of that group in the
+    partitions before it.
+    """
+    return _ranked(df, list(group_cols), list(order_cols), rank_col, num_partitions)
 
 
 def global_top_n(df: DataFrame, order_cols: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
@@ -54,17 +61,29 @@ def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank",
     of offsets, so the size of what is broadcast is bounded by the partition
     count, not by the data.
     """
+    return _ranked(df, [], list(order_cols), rank_col, num_partitions)
+
+
+def _ranked(df: DataFrame, group_cols: list, order_cols: list, rank_col: str,
+            num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    keys = [F.col(c) if isinstance(c, str) else c for c in group_cols] + order_cols
+    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     pid = F.spark_partition_id().cast("long")
     tagged = (ordered
               .withColumn("_pid", pid)
               .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(pid, 33)))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .select("_pid", "_offset"))
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(rank_col, F.col("_offset") + F.col("_row") + F.lit(1))
-            .drop("_pid", "_row", "_offset"))
+    names = [c if isinstance(c, str) else None for c in group_cols]
+    if any(name is None for name in names):
+        raise ValueError("group columns must be given by name")
+    # One row per (partition, group): its row count and first row position.
+    slices = tagged.groupBy("_pid", *names).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_start"))
+    before = Window.partitionBy(*names).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .select("_pid", *names, "_offset", "_start"))
+    if not names:
+        offsets = F.broadcast(offsets)
+    joined = tagged.join(offsets, ["_pid", *names])
+    return (joined.withColumn(rank_col, F.col("_offset") + F.col("_row") - F.col("_start") + F.lit(1))
+            .drop("_pid", "_row", "_offset", "_start"))

@@ -123,7 +123,8 @@ def distinct_scores(spark: SparkSession, folder: str) -> DataFrame:
 def rank_within_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct score row numbered within its hour, best first."""
     distinct = aggregates.distinct_scores(smile_candidates(tables.tagged_posts(spark, folder)))
-    return ranking.number_within_group(distinct, ["hour_ts"], [F.desc("count_smiles"), F.asc("hashtag")], "rn")
+    numbered = ranking.number_within_group(distinct, ["hour_ts"], [F.desc("count_smiles"), F.asc("hashtag")], "rn")
+    return numbered.withColumn("rn", F.col("rn").cast("int"))
 
 
 def top_n_per_hour(spark: SparkSession, folder: str) -> DataFrame:

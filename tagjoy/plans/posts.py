@@ -16,15 +16,15 @@ from tagjoy.sources import tables
 def keyword_matches(statuses_df: DataFrame, terms_by_job: dict[str, list[str]]) -> DataFrame:
     """For each job, the statuses whose text holds any of its tracked terms.
 
-    A status matching several terms of a job appears once for that job.
-    One filtered scan per job, combined with a union: jobs are few.
+    A status matching several terms of a job appears once for that job.  One
+    scan tags each status with the jobs it matches and explodes that short
+    list, so the table is read once however many jobs there are.
     """
-    parts = [filters.keyword_filter(statuses_df, terms).select(F.lit(job).alias("job"), "status_id", "arrival_ts")
-             for job, terms in sorted(terms_by_job.items())]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    text = F.col("text")
+    matched = F.array_compact(F.array(*[
+        F.when(F.coalesce(filters.keyword_predicate(text, terms), F.lit(False)), F.lit(job))
+        for job, terms in sorted(terms_by_job.items())]))
+    return statuses_df.select(F.explode(matched).alias("job"), "status_id", "arrival_ts")
 
 
 def keyword_filter(spark: SparkSession, folder: str) -> DataFrame:

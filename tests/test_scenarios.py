@@ -132,3 +132,26 @@ def test_watermark_drops_stragglers(spark):
     got = {(r.hour_ts.hour, r.hashtag): (r.count_smiles, r.first_post_id) for r in
            watermark.watermarked_first_scores(sliding.emoji_rows(posts)).collect()}
     assert got == {(3, "a"): (1, 1), (2, "c"): (3, 3), (3, "c"): (1, 4)}
+
+
+def test_hot_copies_and_hot_hour_stay_spread(spark):
+    # Made-up input where one status's copies are a third of all rows and one hour holds most keys.
+    t = dt.datetime(2026, 3, 2, 12, 0, tzinfo=UTC)
+    hot = [(7, "hot :) #h", ["h"], iso(t), "en", t)] * 300
+    rest = [(i, f"p{i} :)" + " :)" * (i % 5), [f"t{i % 97}"], iso(t), "en", t + dt.timedelta(seconds=i))
+            for i in range(100, 700)]
+    posts = spark.createDataFrame(hot + rest, schemas.FULL_POST)
+    statuses = posts.select(F.col("post_id").alias("status_id"), "text", "arrival_ts")
+    from tagjoy.operators import dedup
+    firsts = dedup.first_deliveries(statuses)
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    assert firsts.where("status_id = 7").count() == 300
+    assert dedup.one_row_per_id(statuses).count() == 601
+    distinct = hourly.smile_candidates(posts).select("hour_ts", "hashtag", "count_smiles").distinct()
+    numbered = ranking.number_within_group(distinct, ["hour_ts"], [F.desc("count_smiles"), F.asc("hashtag")],
+                                           "rn", num_partitions=4).collect()
+    want = sorted(((r.count_smiles, r.hashtag) for r in distinct.collect()), key=lambda x: (-x[0], x[1]))
+    got = sorted(numbered, key=lambda r: r.rn)
+    assert [r.rn for r in got] == list(range(1, len(want) + 1))
+    assert [(r.count_smiles, r.hashtag) for r in got] == want
