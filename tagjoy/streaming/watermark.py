@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagjoy.operators import aggregates
@@ -68,9 +68,9 @@ def score_updates_stream(posts_stream: DataFrame, out_dir: str, checkpoint: str,
 def latest_scores(spark, out_dir: str) -> DataFrame:
     """The latest recorded state of every key."""
     updates = spark.read.parquet(f"{out_dir}/updates")
-    w = Window.partitionBy("hour_ts", "hashtag").orderBy(F.desc("batch"))
-    return (updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select("hour_ts", "hashtag", "count_smiles", "first_post_id"))
+    latest = F.max_by(F.struct("count_smiles", "first_post_id"), "batch")
+    return (updates.groupBy("hour_ts", "hashtag").agg(latest.alias("_s"))
+            .select("hour_ts", "hashtag", "_s.count_smiles", "_s.first_post_id"))
 
 
 def closed_hour_top_stream(posts_stream: DataFrame, out_dir: str, checkpoint: str,

@@ -113,3 +113,18 @@ def test_watermark_stream_equals_batch_emulation(spark, scratch):
     want = watermark.watermarked_first_scores(sliding.emoji_rows(sources.status_posts(statuses)))
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_closed_hours_ranked_once(spark, scratch):
+    statuses = made_up_statuses(spark, 300)
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    land(statuses.unionByName(sentinel(spark)), landing, 600)
+    posts = sources.status_posts(sources.read_status_stream(spark, landing, 1))
+    with watermark_stream.current_batch_watermark(spark):
+        sources.run_to_completion(watermark_stream.closed_hour_top_stream(posts, out, ckpt))
+    got = spark.read.parquet(f"{out}/closed")
+    assert got.groupBy("hour_ts", "hashtag").count().where("count > 1").count() == 0
+    got = got.drop("batch")
+    want = watermark.rank_hours(watermark.watermarked_first_scores(sliding.emoji_rows(sources.status_posts(statuses))))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
