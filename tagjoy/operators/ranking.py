@@ -64,6 +64,21 @@ def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank",
     return _ranked(df, [], list(order_cols), rank_col, num_partitions)
 
 
+def _reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Row positions come from the partition a row lands in; both the offsets
+    and the rows must see the same placement, and a recomputation after a
+    lost executor must not re-sample the range bounds.  A reliable checkpoint
+    fixes both.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        from tagjoy.session import checkpoint_root
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def _ranked(df: DataFrame, group_cols: list, order_cols: list, rank_col: str,
             num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
@@ -71,9 +86,9 @@ def _ranked(df: DataFrame, group_cols: list, order_cols: list, rank_col: str,
     keys = [F.col(c) if isinstance(c, str) else c for c in group_cols] + order_cols
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     pid = F.spark_partition_id().cast("long")
-    tagged = (ordered
-              .withColumn("_pid", pid)
-              .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(pid, 33)))
+    tagged = _reliable_checkpoint(ordered
+                                  .withColumn("_pid", pid)
+                                  .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(pid, 33)))
     names = [c if isinstance(c, str) else None for c in group_cols]
     if any(name is None for name in names):
         raise ValueError("group columns must be given by name")
