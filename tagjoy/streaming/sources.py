@@ -52,3 +52,15 @@ def run_to_completion(query_writer, timeout_seconds: int | None = None):
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def quarantine_stream(lines: DataFrame, out_dir: str, checkpoint: str):
+    """Writer that sets aside every raw line that is not a status, with its reason.
+
+    A file sink in append mode: its own log makes each micro-batch's files
+    appear exactly once, also after a retry.
+    """
+    rejected = json_lines.quarantine(json_lines.classify_lines(lines))
+    return (rejected.select("line_id", "file_name", "landed_at", "value", "reason")
+            .writeStream.format("parquet").option("path", out_dir)
+            .option("checkpointLocation", checkpoint).outputMode("append"))
