@@ -34,6 +34,11 @@ def language_filter(df: DataFrame, lang: str = "en") -> DataFrame:
     return df.where(F.col("lang") == F.lit(lang))
 
 
+def known_language_filter(df: DataFrame) -> DataFrame:
+    """Keep rows that carry a language code."""
+    return df.where(F.col("lang").isNotNull())
+
+
 def smile_filter(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Keep rows whose text holds the literal ``:)``."""
     return df.where(smiles.has_text_smile(text_col))

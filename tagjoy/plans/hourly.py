@@ -145,14 +145,10 @@ def result_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_smile_by_lang(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 best distinct ``:)`` scores per language and creation hour."""
-    cands = smile_candidates(filters_not_null_lang(tables.tagged_posts(spark, folder)))
+    cands = smile_candidates(filters.known_language_filter(tables.tagged_posts(spark, folder)))
     return rank_distinct_scores(cands, ("lang", "hour_ts")).select("lang", "hour_ts", "hashtag", "count_smiles")
 
 
-def filters_not_null_lang(df: DataFrame) -> DataFrame:
-    return df.where(F.col("lang").isNotNull())
-
-
 def daily_smile_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 best distinct ``:)`` scores per UTC creation day."""
     cands = smile_candidates(tables.tagged_posts(spark, folder)).withColumn("day", time.utc_date("created_ts"))

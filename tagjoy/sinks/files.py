@@ -60,13 +60,14 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.csv(path)
 
 
-def write_batch_lines(lines: DataFrame, folder: str, batch_id, line_col: str = "line") -> None:
+def write_batch_lines(lines: DataFrame, folder: str, batch_id, line_col: str = "line",
+                      known_non_empty: bool = False) -> None:
     """Write one batch's lines under ``folder/batch=<id>``, replacing that batch only.
 
     The folder is created when missing.  An empty batch writes nothing.
     """
     out = lines.select(F.col(line_col).alias("value"))
-    if out.isEmpty():
+    if not known_non_empty and out.isEmpty():
         return
     out.write.mode("overwrite").text(f"{folder.rstrip('/')}/batch={batch_id}")
 

@@ -37,14 +37,14 @@ def closed_batch_candidates(posts_stream: DataFrame, trigger_seconds: int = plan
 def rank_closed_batches(out_dir: str, n: int = plan.TOP_N):
     """``foreachBatch`` function: rank closed batches and write results and lines."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         ranked = plan.with_line(plan.rank_distinct_scores(batch, ("batch_end", "hour_ts"), n))
         ranked = ranked.select("batch_end", "hour_ts", "hashtag", "count_smiles", "line").persist()
         try:
+            if ranked.isEmpty():
+                return
             files.write_batch_table(ranked, f"{out_dir}/results", batch_id)
             files.write_batch_lines(ranked.orderBy("batch_end", "hour_ts", F.desc("count_smiles"), "hashtag"),
-                                    f"{out_dir}/lines", batch_id)
+                                    f"{out_dir}/lines", batch_id, known_non_empty=True)
         finally:
             ranked.unpersist()
     return each

@@ -36,15 +36,15 @@ def closed_window_keys(posts_stream: DataFrame, length_s: int = plan.WINDOW_SECO
 def report_closed_windows(out_dir: str, n: int = plan.TOP_N):
     """``foreachBatch`` function: rank each closed window and write its report."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         ranked = plan.rank_windows(batch, n).persist()
         try:
+            if ranked.isEmpty():
+                return
             files.write_batch_table(ranked, f"{out_dir}/results", batch_id)
             report = (ranked.orderBy("window_end", "rank")
                       .select(F.concat(time.utc_seconds_text("window_end"), F.lit(" | "),
                                        tags.report_line("hour_ts", "hashtag", "count_smiles")).alias("line")))
-            files.write_batch_lines(report, f"{out_dir}/report", batch_id)
+            files.write_batch_lines(report, f"{out_dir}/report", batch_id, known_non_empty=True)
         finally:
             ranked.unpersist()
     return each
