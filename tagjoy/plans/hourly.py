@@ -174,6 +174,11 @@ FROM d
 QUALIFY row_number() OVER (PARTITION BY hour_ts ORDER BY count_smiles DESC, hashtag) <= 10
 """
 
+def replay_sql(posts_sql: str = "tagged_posts") -> str:
+    """The hourly replay over a posts relation."""
+    return HOURLY_SMILE_REPLAY_SQL.replace("FROM tagged_posts WHERE", f"FROM {posts_sql} WHERE")
+
+
 HOURLY_SMILE_REPLAY_SQL = f"""
 WITH c AS ({_CANDIDATES_SQL}),
 d AS (SELECT DISTINCT batch_end, hour_ts, hashtag, count_smiles FROM c

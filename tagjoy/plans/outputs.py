@@ -52,3 +52,14 @@ def text_sink(spark: SparkSession, folder: str) -> DataFrame:
     first_day = lines.where(time.utc_date("batch_end") == lines.select(F.min(time.utc_date("batch_end"))).scalar())
     write_batch_lines_by_end(first_day, out)
     return read_batch_lines_by_end(spark, out)
+
+
+# --- DuckDB check SQL (over the stored tables) --------------------------------
+
+CSV_SINK_SQL = f"""
+SELECT strftime(batch_end, '%Y-%m-%d %H:%M:%S') AS batch_end, strftime(hour_ts, '%Y-%m-%d %H:%M:%S') AS hour_ts,
+       hashtag, count_smiles
+FROM ({hourly.HOURLY_SMILE_REPLAY_SQL})
+"""
+
+TEXT_SINK_SQL = f"SELECT batch_end, line FROM ({hourly.HOURLY_SMILE_REPLAY_SQL})"

@@ -157,19 +157,35 @@ def first_score_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- DuckDB check SQL (over the stored tables) ---- --------------------------
 
-_EMOJI_ROWS_SQL = f"""
-  SELECT p.post_id, p.arrival_ts, p.count_smiles, {q.hour_of('p.created_ts')} AS hour_ts, t.hashtag
+def emoji_rows_sql(posts_sql: str = "tagged_posts") -> str:
+    """Tag rows of English posts with a usable time and a positive emoji score, over a posts relation."""
+    return f"""
+  SELECT p.post_id, p.arrival_ts, p.count_smiles, p.created_ts, {q.hour_of('p.created_ts')} AS hour_ts, t.hashtag
   FROM (SELECT *, {q.CREATED_TS} AS created_ts, {q.EMOJI_SMILES} AS count_smiles
-        FROM tagged_posts WHERE lang = 'en') p,
+        FROM {posts_sql} WHERE lang = 'en') p,
        unnest(p.hashtags) AS t(hashtag)
   WHERE p.created_ts IS NOT NULL AND p.count_smiles > 0 AND t.hashtag IS NOT NULL"""
 
 
-def _windows_sql(length_s: int, slide_s: int) -> str:
+_EMOJI_ROWS_SQL = emoji_rows_sql()
+
+
+def ranked_windows_sql(posts_sql: str = "tagged_posts", length_s: int = 3600, slide_s: int = 600) -> str:
+    """The per-window top 10 keys by first emoji score, over a posts relation."""
+    return f"""
+SELECT window_end,
+       CAST(row_number() OVER (PARTITION BY window_end ORDER BY count_smiles DESC, hour_ts, hashtag) AS INTEGER) AS rank,
+       hour_ts, hashtag, count_smiles
+FROM ({_windows_sql(length_s, slide_s, posts_sql)})
+QUALIFY rank <= 10
+"""
+
+
+def _windows_sql(length_s: int, slide_s: int, posts_sql: str = "tagged_posts") -> str:
     n = length_s // slide_s
     step = slide_s * 1_000_000
     return f"""
-WITH s AS ({_EMOJI_ROWS_SQL})
+WITH s AS ({emoji_rows_sql(posts_sql)})
 SELECT make_timestamp((epoch_us(arrival_ts) // {step} + 1 + i) * {step}) AS window_end,
        hour_ts, hashtag, arg_min(count_smiles, (epoch_us(arrival_ts), post_id)) AS count_smiles
 FROM s, range({n}) AS r(i) GROUP BY ALL
@@ -180,13 +196,7 @@ SLIDING_WINDOW_SQL = _windows_sql(3600, 600)
 TUMBLING_WINDOW_SQL = _windows_sql(600, 600)
 INDEPENDENT_SLIDE_SQL = _windows_sql(300, 150)
 
-SLIDING_EMOJI_RANKING_SQL = f"""
-SELECT window_end,
-       CAST(row_number() OVER (PARTITION BY window_end ORDER BY count_smiles DESC, hour_ts, hashtag) AS INTEGER) AS rank,
-       hour_ts, hashtag, count_smiles
-FROM ({SLIDING_WINDOW_SQL})
-QUALIFY rank <= 10
-"""
+SLIDING_EMOJI_RANKING_SQL = ranked_windows_sql()
 
 FIRST_SCORE_PER_KEY_SQL = f"""
 WITH s AS ({_EMOJI_ROWS_SQL})

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tagjoy.functions.time import MICROS_PER_SECOND, epoch_micros
 from tagjoy.operators import aggregates, ranking
 from tagjoy.plans import sliding
+from tagjoy.plans.sliding import emoji_rows_sql
 from tagjoy.sources import tables
 
 BATCH_SECONDS = 600
@@ -64,3 +65,25 @@ def event_time_watermark(spark: SparkSession, folder: str) -> DataFrame:
 def watermarked_hourly_top(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 best tags of each creation hour from the watermarked first scores."""
     return rank_hours(event_time_watermark(spark, folder))
+
+
+# --- DuckDB check SQL (over the stored tables) --------------------------------
+
+EVENT_TIME_WATERMARK_SQL = f"""
+WITH b AS (SELECT *, epoch_us(arrival_ts) // 600000000 AS batch FROM ({emoji_rows_sql()})),
+m AS (SELECT batch, max(epoch_us(created_ts)) AS mx FROM b GROUP BY batch),
+w AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3600000000 AS wm
+      FROM m)
+SELECT hour_ts, hashtag, arg_min(count_smiles, (epoch_us(arrival_ts), post_id)) AS count_smiles,
+       arg_min(post_id, (epoch_us(arrival_ts), post_id)) AS first_post_id
+FROM b JOIN w USING (batch)
+WHERE wm IS NULL OR epoch_us(hour_ts) + 3600000000 > wm
+GROUP BY ALL
+"""
+
+WATERMARKED_HOURLY_TOP_SQL = f"""
+SELECT hour_ts, CAST(row_number() OVER (PARTITION BY hour_ts ORDER BY count_smiles DESC, hashtag) AS INTEGER) AS rank,
+       hashtag, count_smiles
+FROM ({EVENT_TIME_WATERMARK_SQL})
+QUALIFY rank <= 10
+"""
