@@ -209,3 +209,14 @@ SELECT {q.batch_end_of('arrival_ts')} AS batch_end, count(*) AS n_rows, count(DI
        min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
 FROM tagged_posts GROUP BY 1
 """
+
+FORMAT_CREATED_AT_SQL = f"""
+SELECT status_id,
+       CASE WHEN us IS NOT NULL THEN
+         strftime(make_timestamp(us), '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN us % 1000000 = 0 THEN ''
+                 WHEN us % 1000 = 0 THEN '.' || lpad(CAST((us % 1000000) // 1000 AS VARCHAR), 3, '0')
+                 ELSE '.' || lpad(CAST(us % 1000000 AS VARCHAR), 6, '0') END
+         || 'Z' END AS created_utc
+FROM (SELECT status_id, epoch_us({q.CREATED_TS}) AS us FROM statuses)
+"""
