@@ -4,7 +4,6 @@ over the same stored rows, and approximate queries against exact answers."""
 import datetime as dt
 import os
 import re
-import unicodedata
 from collections import defaultdict
 
 import pyarrow.parquet as pq
