@@ -45,7 +45,43 @@ def delivery_summary(statuses: DataFrame, id_col: str = "status_id", time_col: s
         F.count(F.lit(1)).alias("deliveries"))
 
 
+def merge_changes(existing: DataFrame, incoming: DataFrame, id_col: str = "status_id",
+                  time_col: str = "arrival_ts") -> tuple[DataFrame, DataFrame]:
+    """What merging ``incoming`` into a deduplicated table changes.
+
+    Returns ``(added, earlier)``: the first delivery of each new id, and the
+    deliveries that arrived before the stored row of a known id (landed out
+    of order) and so replace it.  Later redeliveries change nothing.  Only
+    the incoming deliveries are aggregated; the table is read through its id
+    and arrival columns.
+    """
+    candidates = one_row_per_id(incoming, id_col, time_col)
+    stored = existing.select(id_col, F.col(time_col).alias("_stored"))
+    matched = candidates.join(stored, id_col, "left")
+    added = matched.where(F.col("_stored").isNull()).drop("_stored")
+    earlier = matched.where(F.col(time_col) < F.col("_stored")).drop("_stored")
+    return added, earlier
+
+
 def merge_deliveries(existing: DataFrame, incoming: DataFrame, id_col: str = "status_id",
                      time_col: str = "arrival_ts") -> DataFrame:
-    """Merge new deliveries into a deduplicated table without adding rows for known ids."""
-    return one_row_per_id(existing.unionByName(incoming), id_col, time_col)
+    """The deduplicated table with ``incoming`` merged in; known ids never add rows."""
+    added, earlier = merge_changes(existing, incoming, id_col, time_col)
+    kept = existing.join(earlier.select(id_col), id_col, "left_anti")
+    return kept.unionByName(added).unionByName(earlier)
+
+
+def merge_into_table(existing: DataFrame, incoming: DataFrame, table_path: str, next_version_path: str,
+                     id_col: str = "status_id", time_col: str = "arrival_ts") -> str:
+    """Merge ``incoming`` into the table stored at ``table_path``; return where the table now is.
+
+    In the common case only new ids arrive and their rows are appended to
+    the table in place.  When an out-of-order delivery replaces a stored row,
+    the merged table is written whole to ``next_version_path``.
+    """
+    added, earlier = merge_changes(existing, incoming, id_col, time_col)
+    if earlier.isEmpty():
+        added.write.mode("append").parquet(table_path)
+        return table_path
+    merge_deliveries(existing, incoming, id_col, time_col).write.mode("overwrite").parquet(next_version_path)
+    return next_version_path
