@@ -96,9 +96,14 @@ def _ranked(df: DataFrame, group_cols: list, order_cols: list, rank_col: str,
     slices = tagged.groupBy("_pid", *names).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_start"))
     before = Window.partitionBy(*names).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .select("_pid", *names, "_offset", "_start"))
+               .select(F.col("_pid").alias("_o_pid"), *[F.col(c).alias(f"_o_{i}") for i, c in enumerate(names)],
+                       "_offset", "_start"))
     if not names:
         offsets = F.broadcast(offsets)
-    joined = tagged.join(offsets, ["_pid", *names])
+    # Null-safe on the group columns, so a null group is numbered like any other.
+    cond = tagged["_pid"] == offsets["_o_pid"]
+    for i, c in enumerate(names):
+        cond = cond & tagged[c].eqNullSafe(offsets[f"_o_{i}"])
+    joined = tagged.join(offsets, cond)
     return (joined.withColumn(rank_col, F.col("_offset") + F.col("_row") - F.col("_start") + F.lit(1))
-            .drop("_pid", "_row", "_offset", "_start"))
+            .drop("_pid", "_row", "_offset", "_start", "_o_pid", *[f"_o_{i}" for i in range(len(names))]))

@@ -155,3 +155,10 @@ def test_hot_copies_and_hot_hour_stay_spread(spark):
     got = sorted(numbered, key=lambda r: r.rn)
     assert [r.rn for r in got] == list(range(1, len(want) + 1))
     assert [(r.count_smiles, r.hashtag) for r in got] == want
+
+
+def test_numbering_keeps_a_null_group(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), ("g", 2), ("g", 5), (None, 2)], "grp string, v long")
+    rows = ranking.number_within_group(df, ["grp"], [F.asc("v")], "rn", num_partitions=3).collect()
+    got = sorted(((r.grp or "", r.grp is None, r.v, r.rn) for r in rows))
+    assert got == sorted([("", True, 1, 1), ("", True, 2, 2), ("", True, 3, 3), ("g", False, 2, 1), ("g", False, 5, 2)])
