@@ -43,8 +43,10 @@ def rank_closed_batches(out_dir: str, n: int = plan.TOP_N):
             if ranked.isEmpty():
                 return
             files.write_batch_table(ranked, f"{out_dir}/results", batch_id)
-            files.write_batch_lines(ranked.orderBy("batch_end", "hour_ts", F.desc("count_smiles"), "hashtag"),
-                                    f"{out_dir}/lines", batch_id, known_non_empty=True)
+            # Each (batch, hour) group sits in one partition after the ranking
+            # exchange, so sorting within partitions orders every group's lines.
+            lines = ranked.sortWithinPartitions("batch_end", "hour_ts", F.desc("count_smiles"), "hashtag")
+            files.write_batch_lines(lines, f"{out_dir}/lines", batch_id, known_non_empty=True)
         finally:
             ranked.unpersist()
     return each

@@ -41,7 +41,9 @@ def report_closed_windows(out_dir: str, n: int = plan.TOP_N):
             if ranked.isEmpty():
                 return
             files.write_batch_table(ranked, f"{out_dir}/results", batch_id)
-            report = (ranked.orderBy("window_end", "rank")
+            # A window's leaders share one partition after the ranking exchange,
+            # so sorting within partitions writes each report best first.
+            report = (ranked.sortWithinPartitions("window_end", "rank")
                       .select(F.concat(time.utc_seconds_text("window_end"), F.lit(" | "),
                                        tags.report_line("hour_ts", "hashtag", "count_smiles")).alias("line")))
             files.write_batch_lines(report, f"{out_dir}/report", batch_id, known_non_empty=True)
