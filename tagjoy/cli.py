@@ -54,7 +54,8 @@ def parser() -> argparse.ArgumentParser:
     for name in ("hourly-stream", "sliding-stream"):
         s = sub.add_parser(name)
         s.add_argument("--landing", required=True, help="folder of landed status files")
-        s.add_argument("--format", default="parquet", choices=["parquet", "json"])
+        s.add_argument("--format", default="parquet", choices=["parquet", "json", "lines"],
+                       help="landed statuses as Parquet or JSON, or raw stream messages as JSON-lines files")
         s.add_argument("--out", required=True)
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--top-n", type=int, default=10)
@@ -84,19 +85,28 @@ def main(argv=None) -> None:
         BATCH_QUERIES[args.query](spark, args.tables).write.mode("overwrite").parquet(args.out)
         return
     from tagjoy.streaming import hourly, sliding, sources
-    posts_stream = sources.status_posts(
-        sources.read_status_stream(spark, args.landing, args.files_per_trigger, args.format))
+    writers = []
+    if args.format == "lines":
+        lines = sources.read_raw_line_stream(spark, args.landing, args.files_per_trigger)
+        posts_stream = sources.line_posts(lines)
+        writers.append(sources.quarantine_stream(lines, f"{args.out}/quarantine", f"{args.checkpoint}/quarantine"))
+    else:
+        posts_stream = sources.status_posts(
+            sources.read_status_stream(spark, args.landing, args.files_per_trigger, args.format))
     if args.command == "hourly-stream":
-        writer = hourly.hourly_stream(posts_stream, args.out, args.checkpoint, args.top_n,
-                                      args.batch_seconds, args.watermark_seconds)
+        writers.append(hourly.hourly_stream(posts_stream, args.out, f"{args.checkpoint}/ranking", args.top_n,
+                                            args.batch_seconds, args.watermark_seconds))
     else:
         slide = args.slide_seconds or args.trigger_seconds
-        writer = sliding.sliding_stream(posts_stream, args.out, args.checkpoint, args.top_n,
-                                        args.window_seconds, slide, args.watermark_seconds)
+        writers.append(sliding.sliding_stream(posts_stream, args.out, f"{args.checkpoint}/ranking", args.top_n,
+                                              args.window_seconds, slide, args.watermark_seconds))
     if args.available_now:
-        sources.run_to_completion(writer)
+        for writer in writers:
+            sources.run_to_completion(writer)
     else:
-        writer.trigger(processingTime=f"{args.trigger_seconds} seconds").start().awaitTermination()
+        for writer in writers:
+            writer.trigger(processingTime=f"{args.trigger_seconds} seconds").start()
+        spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

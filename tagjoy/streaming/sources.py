@@ -8,6 +8,7 @@ so a restart neither skips nor rereads one and picks up files landed since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagjoy import schemas
 from tagjoy.operators.posts import status_to_post
@@ -31,6 +32,23 @@ def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
             .load(landing))
 
 
+def read_raw_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 8) -> DataFrame:
+    """Raw stream messages as landed: JSON-lines text files under ``landing``.
+
+    One row per line with the file it came from; the landing time is the
+    file's modification time.  Files carry no line numbers, so ``line_id`` is
+    null and jobs order posts of equal arrival by status id instead.
+    """
+    return (spark.readStream.format("text")
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("latestFirst", "false")
+            .load(landing)
+            .select(F.lit(None).cast("long").alias("line_id"),
+                    F.col("_metadata.file_path").alias("file_name"),
+                    F.col("_metadata.file_modification_time").alias("landed_at"),
+                    "value"))
+
+
 def status_posts(statuses: DataFrame) -> DataFrame:
     """Landed statuses narrowed to posts (works on streams and tables)."""
     return status_to_post(statuses)

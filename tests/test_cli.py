@@ -16,3 +16,23 @@ def test_batch_query_writes_its_result(spark, data_dir, scratch):
     out = os.path.join(scratch, "replay")
     cli.main(["batch", "hourly_smile_replay", "--tables", os.path.join(data_dir, "sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_hourly_stream_over_raw_json_lines(spark, scratch):
+    import json
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up stream messages: two statuses, a deletion notice, a cut-off line and a blank line.
+    now = "2026-03-02T12:00:00Z"
+    lines = [json.dumps({"id": 1, "text": "one :) #a", "created_at": now, "lang": "en",
+                         "entities": {"hashtags": [{"text": "a"}]}}),
+             json.dumps({"id": 2, "text": "two :):) #a #b", "created_at": now, "lang": "en",
+                         "entities": {"hashtags": [{"text": "a"}, {"text": "b"}]}}),
+             json.dumps({"delete": {"status": {"id": 3}}}), '{"id": 4, "text": "cut', ""]
+    with open(os.path.join(landing, "feed-000.jsonl"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    cli.main(["hourly-stream", "--landing", landing, "--format", "lines", "--out", out, "--checkpoint", ckpt,
+              "--available-now"])
+    reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect())
+    assert reasons == ["blank", "delete", "malformed"]
