@@ -15,11 +15,19 @@ def keyword_predicate(text: Column, terms: list[str]) -> Column:
     """True when ``text`` holds any term as a literal substring, ignoring case.
 
     Both sides are lower-cased; null text matches nothing; no terms keep all.
+    A term without cased letters (``#``, ``:)``) is matched against the text
+    as it is: lower-casing never creates or removes such characters, and the
+    plain substring test can be pushed into the Parquet scan.
     """
     if not terms:
         return F.lit(True)
-    lowered = F.lower(text)
-    return reduce(lambda a, b: a | b, [lowered.contains(t.lower()) for t in terms])
+    tests = []
+    for t in terms:
+        if t.lower() == t.upper():
+            tests.append(text.contains(t))
+        else:
+            tests.append(F.lower(text).contains(t.lower()))
+    return reduce(lambda a, b: a | b, tests)
 
 
 def keyword_filter(df: DataFrame, terms: list[str], text_col: str = "text") -> DataFrame:

@@ -112,3 +112,11 @@ def test_labels_on_a_skipped_local_hour(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == ["2026-03-08 02"]
     assert iso == ["2026-03-08T02:30:00.500Z"]
+
+
+def test_keyword_predicate_ignores_case(spark):
+    from tagjoy.operators.filters import keyword_predicate
+    rows = ["Hello #Tag", "HELLO", "no match", None, "smile :) here", "İstanbul #x"]
+    got = values(spark, keyword_predicate(F.col("v"), ["hello", "#", ":)"]), rows)
+    assert got == [True, True, False, None, True, True]
+    assert values(spark, keyword_predicate(F.col("v"), ["İSTANBUL"]), rows) == [False, False, False, None, False, True]
