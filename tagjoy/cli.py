@@ -82,7 +82,8 @@ def main(argv=None) -> None:
     from tagjoy.session import build_session
     spark = build_session(args.master, f"tagjoy-{args.command}")
     if args.command == "batch":
-        BATCH_QUERIES[args.query](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        # An existing output folder is an error: the launcher never removes what it was pointed at.
+        BATCH_QUERIES[args.query](spark, args.tables).write.mode("errorifexists").parquet(args.out)
         return
     from tagjoy.streaming import hourly, sliding, sources
     writers = []
