@@ -2,6 +2,7 @@
 
     python -m tagjoy.cli hourly-stream --landing L --out O --checkpoint C [--trigger-seconds 3600]
     python -m tagjoy.cli sliding-stream --landing L --out O --checkpoint C [--window-seconds 3600 --slide-seconds 600]
+    python -m tagjoy.cli ingest-stream --landing L --out O --checkpoint C
     python -m tagjoy.cli batch QUERY --tables T --out O
 
 Stream jobs read landed status files (Parquet or JSON lines) and run until
@@ -69,6 +70,14 @@ def parser() -> argparse.ArgumentParser:
     sub.choices["sliding-stream"].add_argument("--window-seconds", type=int, default=600)
     sub.choices["sliding-stream"].add_argument("--slide-seconds", type=int, default=None,
                                                help="defaults to the trigger interval")
+    i = sub.add_parser("ingest-stream", help="land raw JSON-lines files as typed posts and a quarantine")
+    i.add_argument("--landing", required=True)
+    i.add_argument("--out", required=True)
+    i.add_argument("--checkpoint", required=True)
+    i.add_argument("--trigger-seconds", type=int, default=60)
+    i.add_argument("--files-per-trigger", type=int, default=64)
+    i.add_argument("--available-now", action="store_true")
+    i.add_argument("--master", default=None)
     b = sub.add_parser("batch")
     b.add_argument("query", choices=sorted(BATCH_QUERIES))
     b.add_argument("--tables", required=True, help="folder holding <table>.parquet")
@@ -77,14 +86,8 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
-def main(argv=None) -> None:
-    args = parser().parse_args(argv)
-    from tagjoy.session import build_session
-    spark = build_session(args.master, f"tagjoy-{args.command}")
-    if args.command == "batch":
-        # An existing output folder is an error: the launcher never removes what it was pointed at.
-        BATCH_QUERIES[args.query](spark, args.tables).write.mode("errorifexists").parquet(args.out)
-        return
+def _ranking_writers(spark, args) -> list:
+    """Writers of the hourly or sliding job (and the quarantine, for raw lines)."""
     from tagjoy.streaming import hourly, sliding, sources
     writers = []
     if args.format == "lines":
@@ -94,20 +97,40 @@ def main(argv=None) -> None:
     else:
         posts_stream = sources.status_posts(
             sources.read_status_stream(spark, args.landing, args.files_per_trigger, args.format))
+    ranking_ckpt = f"{args.checkpoint}/ranking"
     if args.command == "hourly-stream":
-        writers.append(hourly.hourly_stream(posts_stream, args.out, f"{args.checkpoint}/ranking", args.top_n,
+        writers.append(hourly.hourly_stream(posts_stream, args.out, ranking_ckpt, args.top_n,
                                             args.batch_seconds, args.watermark_seconds))
     else:
         slide = args.slide_seconds or args.trigger_seconds
-        writers.append(sliding.sliding_stream(posts_stream, args.out, f"{args.checkpoint}/ranking", args.top_n,
+        writers.append(sliding.sliding_stream(posts_stream, args.out, ranking_ckpt, args.top_n,
                                               args.window_seconds, slide, args.watermark_seconds))
+    return writers
+
+
+def _ingest_writers(spark, args) -> list:
+    from tagjoy.streaming import ingest, sources
+    lines = sources.read_raw_line_stream(spark, args.landing, args.files_per_trigger)
+    return ingest.ingest_writers(lines, args.out, args.checkpoint)
+
+
+def main(argv=None) -> None:
+    args = parser().parse_args(argv)
+    from tagjoy.session import build_session
+    spark = build_session(args.master, f"tagjoy-{args.command}")
+    if args.command == "batch":
+        # An existing output folder is an error: the launcher never removes what it was pointed at.
+        BATCH_QUERIES[args.query](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+        return
+    from tagjoy.streaming import sources
+    writers = _ingest_writers(spark, args) if args.command == "ingest-stream" else _ranking_writers(spark, args)
     if args.available_now:
         for writer in writers:
             sources.run_to_completion(writer)
-    else:
-        for writer in writers:
-            writer.trigger(processingTime=f"{args.trigger_seconds} seconds").start()
-        spark.streams.awaitAnyTermination()
+        return
+    for writer in writers:
+        writer.trigger(processingTime=f"{args.trigger_seconds} seconds").start()
+    spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

@@ -36,3 +36,19 @@ def test_hourly_stream_over_raw_json_lines(spark, scratch):
               "--available-now"])
     reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect())
     assert reasons == ["blank", "delete", "malformed"]
+
+
+def test_ingest_stream_lands_posts_and_quarantine(spark, scratch):
+    import json
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up stream messages: one status with an escaped emoji, one limit notice.
+    with open(os.path.join(landing, "feed-000.jsonl"), "w") as fh:
+        fh.write(json.dumps({"id": 7, "text": "hi \U0001F600", "created_at": "2026-03-02T12:00:00Z", "lang": "en",
+                             "entities": {"hashtags": [{"text": "t"}, {"text": None}]}}) + "\n")
+        fh.write(json.dumps({"limit": {"track": 5}}) + "\n")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    cli.main(["ingest-stream", "--landing", landing, "--out", out, "--checkpoint", ckpt, "--available-now"])
+    posts = spark.read.parquet(os.path.join(out, "posts")).collect()
+    assert [(p.post_id, p.text, p.hashtags) for p in posts] == [(7, "hi \U0001F600", ["t", None])]
+    assert [r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["limit"]
