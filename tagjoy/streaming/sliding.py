@@ -1,8 +1,10 @@
 """The sliding job as a Structured Streaming query.
 
-English posts holding a tracked term are scored and exploded statelessly;
-the first score per ``(window, hour, tag)`` lives in the state store and is
-emitted when the arrival watermark closes the window.  ``row_number`` is not
+English posts holding a tracked term are scored and exploded statelessly.
+As in the batch plan, rows are first reduced per pane (``gcd(length,
+slide)`` seconds) in the state store; each pane, once the arrival watermark
+closes it, is merged into the ``length / slide`` windows that contain it, and
+a window's first score per ``(hour, tag)`` is emitted when it closes.  ``row_number`` is not
 allowed on a stream, so each closed window - which arrives whole in one
 micro-batch - is ranked inside ``foreachBatch`` and written as a result
 table and as report lines, best first.
@@ -10,11 +12,13 @@ table and as report lines, best first.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagjoy.functions import tags, time
-from tagjoy.operators import aggregates, filters
+from tagjoy.operators import aggregates, filters, windows
 from tagjoy.plans import sliding as plan
 from tagjoy.sinks import files
 
@@ -25,11 +29,20 @@ def closed_window_keys(posts_stream: DataFrame, length_s: int = plan.WINDOW_SECO
                        slide_s: int = plan.SLIDE_SECONDS, watermark_seconds: int = 600,
                        terms=SLIDING_TERMS, id_col: str = "post_id") -> DataFrame:
     """First score per window and key, emitted in append mode when the window closes."""
+    windows.check_window(length_s, slide_s)
+    pane_s = gcd(length_s, slide_s)
     df = filters.keyword_filter(posts_stream, list(terms))
-    rows = plan.emoji_rows(df)
-    return (rows.withWatermark("arrival_ts", f"{watermark_seconds} seconds")
-            .groupBy(F.window("arrival_ts", f"{length_s} seconds", f"{slide_s} seconds"), "hour_ts", "hashtag")
-            .agg(F.min_by("count_smiles", aggregates.arrival_order_key("arrival_ts", id_col)).alias("count_smiles"))
+    rows = plan.emoji_rows(df).withColumn("_key", aggregates.arrival_order_key("arrival_ts", id_col))
+    panes = (rows.withWatermark("arrival_ts", f"{watermark_seconds} seconds")
+             .groupBy(F.window("arrival_ts", f"{pane_s} seconds").alias("pane"), "hour_ts", "hashtag")
+             .agg(F.min("_key").alias("_key"), F.min_by("count_smiles", "_key").alias("count_smiles")))
+    if pane_s == length_s:
+        merged = panes.select(F.col("pane.end").alias("window_end"), "hour_ts", "hashtag", "count_smiles")
+        return merged
+    # Closed panes carry their event time forward into the windows that contain them.
+    return (panes.groupBy(F.window(F.window_time("pane"), f"{length_s} seconds", f"{slide_s} seconds"),
+                          "hour_ts", "hashtag")
+            .agg(F.min_by("count_smiles", "_key").alias("count_smiles"))
             .select(F.col("window.end").alias("window_end"), "hour_ts", "hashtag", "count_smiles"))
 
 
