@@ -22,18 +22,6 @@ def distinct_scores(tagged: DataFrame, keys=("hour_ts",)) -> DataFrame:
     return tagged.select(*keys, "hashtag", "count_smiles").distinct()
 
 
-def first_of(arrival_col: str = "arrival_ts", id_col: str = "post_id", score_col: str = "count_smiles"):
-    """Aggregate: the least ``(arrival, id, score)`` of a group, as a struct.
-
-    Ordering by arrival then id makes "first" deterministic; carrying the
-    order key in the struct makes it associative, so partial results can be
-    merged in any order (map-side combine, panes of a sliding window).
-    """
-    return F.min(F.struct(F.col(arrival_col).alias("arrival_ts"),
-                          F.col(id_col).alias("post_id"),
-                          F.col(score_col).alias("count_smiles")))
-
-
 # Packing of ``(arrival, id)`` into one decimal(38,0) that sorts the same way:
 # arrival microseconds times 10^20, plus the id shifted by 2^63 into [0, 10^20).
 ORDER_SCALE = 10**20

@@ -50,8 +50,7 @@ def sliding_wall_clock_stream(posts_stream: DataFrame, out_dir: str, checkpoint:
     keys = (rows.withColumn("processed_ts", F.current_timestamp())
             .withWatermark("processed_ts", "0 seconds")
             .groupBy(F.window("processed_ts", f"{length_s} seconds", f"{slide_s} seconds"), "hour_ts", "hashtag")
-            .agg(aggregates.first_of("processed_ts").alias("first"))
-            .select(F.col("window.end").alias("window_end"), "hour_ts", "hashtag",
-                    F.col("first.count_smiles").alias("count_smiles")))
+            .agg(F.min_by("count_smiles", aggregates.arrival_order_key("processed_ts")).alias("count_smiles"))
+            .select(F.col("window.end").alias("window_end"), "hour_ts", "hashtag", "count_smiles"))
     return (keys.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .foreachBatch(report_closed_windows(out_dir, n)))
