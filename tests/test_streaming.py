@@ -128,3 +128,29 @@ def test_closed_hours_ranked_once(spark, scratch):
     want = watermark.rank_hours(watermark.watermarked_first_scores(sliding.emoji_rows(sources.status_posts(statuses))))
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_three_batches_append_ten_lines(spark, scratch):
+    """Three 2 s arrival batches of made-up posts, each ranked alone (top 4) and appended as lines."""
+    now = dt.datetime(2024, 1, 1, 12, 30, tzinfo=UTC)
+    layout = [  # (batch, tags, hours late, smiles)
+        (1, ["A0", "A1", "A2"], 0, 0), (1, ["I1", "B1", "B2"], 0, 1), (1, ["C0", "C1", "C2"], 0, 0),
+        (1, ["D0", "D1", "D2"], 0, 0), (2, ["E0", "E1", "E2"], 0, 3), (2, ["F0", "F1", "F2"], 0, 0),
+        (2, ["G0", "G1", "G2"], 2, 5), (2, ["H0", "H1", "H2"], 0, 0), (3, ["I0", "I1", ":):):)"], 0, 3),
+        (3, ["J0", "J1", "J2"], 0, 0), (3, ["K0", "K1", "I1"], 0, 2), (3, ["S1"], 0, 6)]
+    rows = []
+    for i, (batch, tags, late, n) in enumerate(layout):
+        created = (now - dt.timedelta(hours=late)).strftime("%Y-%m-%dT%H:%M:%SZ")
+        entities = {"hashtags": [{"text": t, "indices": None} for t in tags]}
+        rows.append((i, created, "post" + " :)" * n + " #x", "en", entities, None, "", None,
+                     now + dt.timedelta(seconds=2 * batch)))
+    statuses = spark.createDataFrame(rows, schemas.STATUS)
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    land(statuses.unionByName(sentinel(spark)), landing, 2)
+    posts = sources.status_posts(sources.read_status_stream(spark, landing, 1))
+    sources.run_to_completion(hourly_stream.hourly_stream(posts, out, ckpt, n=4, trigger_seconds=2))
+    lines = sorted(r.value for r in spark.read.text(f"{out}/lines").collect())
+    hour = "2024-01-01 12:00:00"
+    want = [f"{hour}, {t}, {s}" for t, s in [("B1", 1), ("B2", 1), ("I1", 1), ("E0", 3), ("E1", 3), ("E2", 3),
+                                             ("S1", 6), (":):):)", 3), ("I0", 3), ("I1", 3)]]
+    assert lines == sorted(want)
