@@ -50,6 +50,7 @@ BATCH_QUERIES = {
 
 
 def parser() -> argparse.ArgumentParser:
+    """Options of each command, with the jobs' defaults (top 10, 3600 s batches, 600 s windows)."""
     p = argparse.ArgumentParser(prog="tagjoy", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
     for name in ("hourly-stream", "sliding-stream"):
@@ -115,6 +116,7 @@ def _ingest_writers(spark, args) -> list:
 
 
 def main(argv=None) -> None:
+    """Run one command: a batch query to a new output folder, or stream jobs until stopped."""
     args = parser().parse_args(argv)
     from tagjoy.session import build_session
     spark = build_session(args.master, f"tagjoy-{args.command}")

@@ -29,6 +29,7 @@ def with_batch_end(df: DataFrame, seconds: int = 3600, time_col: str = "arrival_
 
 
 def check_window(length_s: int, slide_s: int) -> None:
+    """Reject windows that are empty or slide further than their length."""
     if length_s <= 0 or slide_s <= 0 or slide_s > length_s:
         raise ValueError("window needs 0 < slide <= length")
 
