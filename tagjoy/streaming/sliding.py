@@ -3,11 +3,11 @@
 English posts holding a tracked term are scored and exploded statelessly.
 As in the batch plan, rows are first reduced per pane (``gcd(length,
 slide)`` seconds) in the state store; each pane, once the arrival watermark
-closes it, is merged into the ``length / slide`` windows that contain it, and
-a window's first score per ``(hour, tag)`` is emitted when it closes.  ``row_number`` is not
-allowed on a stream, so each closed window - which arrives whole in one
-micro-batch - is ranked inside ``foreachBatch`` and written as a result
-table and as report lines, best first.
+closes it, is merged into the ``length / slide`` windows that contain it,
+and a window's first score per ``(hour, tag)`` is emitted when it closes.
+``row_number`` is not allowed on a stream, so each closed window - which
+arrives whole in one micro-batch - is ranked inside ``foreachBatch`` and
+written as a result table and as report lines, best first.
 """
 
 from __future__ import annotations
@@ -37,8 +37,7 @@ def closed_window_keys(posts_stream: DataFrame, length_s: int = plan.WINDOW_SECO
              .groupBy(F.window("arrival_ts", f"{pane_s} seconds").alias("pane"), "hour_ts", "hashtag")
              .agg(F.min("_key").alias("_key"), F.min_by("count_smiles", "_key").alias("count_smiles")))
     if pane_s == length_s:
-        merged = panes.select(F.col("pane.end").alias("window_end"), "hour_ts", "hashtag", "count_smiles")
-        return merged
+        return panes.select(F.col("pane.end").alias("window_end"), "hour_ts", "hashtag", "count_smiles")
     # Closed panes carry their event time forward into the windows that contain them.
     return (panes.groupBy(F.window(F.window_time("pane"), f"{length_s} seconds", f"{slide_s} seconds"),
                           "hour_ts", "hashtag")
