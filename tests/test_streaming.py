@@ -154,3 +154,20 @@ def test_three_batches_append_ten_lines(spark, scratch):
     want = [f"{hour}, {t}, {s}" for t, s in [("B1", 1), ("B2", 1), ("I1", 1), ("E0", 3), ("E1", 3), ("E2", 3),
                                              ("S1", 6), (":):):)", 3), ("I0", 3), ("I1", 3)]]
     assert lines == sorted(want)
+
+
+def test_wall_clock_hourly_judges_freshness_by_the_batch_clock(spark, scratch):
+    from tagjoy.streaming import wall_clock
+    now = dt.datetime.now(UTC).replace(microsecond=0)
+    rows = []
+    # Made-up posts: fresh ones created a minute ago, stale ones two hours ago.
+    for i, (minutes, n, tag) in enumerate([(1, 2, "fresh2"), (1, 1, "fresh1"), (120, 5, "stale")]):
+        created = (now - dt.timedelta(minutes=minutes)).strftime("%Y-%m-%dT%H:%M:%SZ")
+        rows.append((i, created, "p" + " :)" * n + " #x", "en", {"hashtags": [{"text": tag, "indices": None}]},
+                     None, "", None, now))
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    land(spark.createDataFrame(rows, schemas.STATUS), landing, 3600)
+    posts = sources.status_posts(sources.read_status_stream(spark, landing, 1))
+    sources.run_to_completion(wall_clock.hourly_wall_clock_stream(posts, out, ckpt))
+    got = sorted((r.hashtag, r.count_smiles) for r in spark.read.parquet(f"{out}/results").collect())
+    assert got == [("fresh1", 1), ("fresh2", 2)]
