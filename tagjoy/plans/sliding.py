@@ -29,9 +29,13 @@ SLIDE_SECONDS = 600
 LANG = "en"
 
 
-def emoji_rows(posts_df: DataFrame, lang: str = LANG) -> DataFrame:
-    """Tag rows of posts in ``lang`` with a usable creation time and a positive emoji score."""
-    df = filters.language_filter(posts_df, lang)
+def emoji_rows(posts_df: DataFrame, lang: str | None = LANG) -> DataFrame:
+    """Tag rows of posts in ``lang`` (any known language when None) with a usable
+    creation time and a positive emoji score."""
+    if lang is None:
+        df = filters.known_language_filter(posts_df)
+    else:
+        df = filters.language_filter(posts_df, lang)
     df = filters.usable_created_filter(posts.score_posts(df))
     df = filters.positive_score_filter(df)
     return posts.explode_tags(df)
@@ -150,6 +154,19 @@ def window_leader_changes(spark: SparkSession, folder: str) -> DataFrame:
     return leader_changes(sliding_emoji_ranking(spark, folder))
 
 
+def sliding_emoji_by_lang(spark: SparkSession, folder: str) -> DataFrame:
+    """The sliding ranking for every language: per window and language, the 10 best keys.
+
+    Lets the moods of languages be compared window by window; the English
+    rows equal the sliding job's own ranking.
+    """
+    rows = emoji_rows(tables.tagged_posts(spark, folder), lang=None)
+    keys = windows.sliding_first_score(rows, WINDOW_SECONDS, SLIDE_SECONDS, keys=("lang", "hour_ts", "hashtag"))
+    ranked = ranking.top_n_per_group(keys, ["window_end", "lang"],
+                                     [F.desc("count_smiles"), F.asc("hour_ts"), F.asc("hashtag")], TOP_N, "rank")
+    return ranked.select("window_end", "lang", "rank", "hour_ts", "hashtag", "count_smiles")
+
+
 def first_score_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose first score changed since the previous slide."""
     return score_changes(sliding_window(spark, folder))
@@ -239,3 +256,21 @@ FROM w JOIN w p ON p.window_end = w.window_end - INTERVAL 600 SECOND
                AND p.hour_ts = w.hour_ts AND p.hashtag = w.hashtag
 WHERE p.count_smiles <> w.count_smiles
 """
+
+SLIDING_EMOJI_BY_LANG_SQL = f"""
+WITH s AS (
+  SELECT p.post_id, p.arrival_ts, p.count_smiles, p.lang, {q.hour_of('p.created_ts')} AS hour_ts, t.hashtag
+  FROM (SELECT *, {q.CREATED_TS} AS created_ts, {q.EMOJI_SMILES} AS count_smiles
+        FROM tagged_posts WHERE lang IS NOT NULL) p,
+       unnest(p.hashtags) AS t(hashtag)
+  WHERE p.created_ts IS NOT NULL AND p.count_smiles > 0 AND t.hashtag IS NOT NULL),
+w AS (
+  SELECT make_timestamp((epoch_us(arrival_ts) // 600000000 + 1 + i) * 600000000) AS window_end, lang,
+         hour_ts, hashtag, arg_min(count_smiles, (epoch_us(arrival_ts), post_id)) AS count_smiles
+  FROM s, range(6) AS r(i) GROUP BY ALL)
+SELECT window_end, lang,
+       CAST(row_number() OVER (PARTITION BY window_end, lang ORDER BY count_smiles DESC, hour_ts, hashtag) AS INTEGER)
+         AS rank,
+       hour_ts, hashtag, count_smiles
+FROM w QUALIFY rank <= 10
+"""

@@ -35,3 +35,10 @@ def test_sliding_ranking_plan(spark, folder):
     assert "SortAggregate" not in plan and "HashAggregate" in plan
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
+
+
+def test_english_rows_of_the_language_ranking_are_the_sliding_ranking(spark, folder):
+    by_lang = sliding.sliding_emoji_by_lang(spark, folder).where("lang = 'en'").drop("lang")
+    ranking = sliding.sliding_emoji_ranking(spark, folder)
+    assert by_lang.count() == ranking.count() > 0
+    assert by_lang.exceptAll(ranking).count() == 0
