@@ -81,3 +81,21 @@ def read_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
 def write_batch_table(df: DataFrame, folder: str, batch_id) -> None:
     """Write one batch's rows as Parquet under ``folder/batch=<id>``, replacing that batch only."""
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")
+
+
+def write_window_reports(report: DataFrame, folder: str) -> None:
+    """Write each window's report lines, best first, under ``folder/window=<end epoch seconds>``.
+
+    ``report`` holds ``window_end``, ``rank`` and ``line``.  Rows are hash
+    partitioned by window, so each report is written by one task in rank
+    order; windows without rows get no folder.
+    """
+    (report.select(F.unix_seconds("window_end").alias("window"), "rank", F.col("line").alias("value"))
+     .repartition("window").sortWithinPartitions("window", "rank")
+     .drop("rank").write.mode("overwrite").partitionBy("window").text(folder))
+
+
+def read_window_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines written by ``write_window_reports`` with their window end."""
+    return spark.read.text(folder).select(F.timestamp_seconds(F.col("window").cast("long")).alias("window_end"),
+                                          F.col("value").alias("line"))

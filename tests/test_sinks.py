@@ -35,3 +35,20 @@ def test_empty_batch_writes_nothing(spark, scratch):
     df = spark.createDataFrame([], "line string")
     files.write_batch_lines(df, f"{scratch}/lines", 7)
     assert not os.path.exists(f"{scratch}/lines/batch=7")
+
+
+def test_window_reports_are_written_best_first(spark, scratch):
+    t1, t2 = dt.datetime(2026, 3, 2, 1, tzinfo=UTC), dt.datetime(2026, 3, 2, 1, 10, tzinfo=UTC)
+    rows = [(t1, 2, "2026-03-02 00, b, 1"), (t1, 1, "2026-03-02 00, a, 3"), (t2, 1, "2026-03-02 01, c, 2")]
+    df = spark.createDataFrame(rows, "window_end timestamp, rank int, line string")
+    folder = f"{scratch}/reports"
+    files.write_window_reports(df, folder)
+    import glob
+    import os
+    dirs = sorted(os.path.basename(d) for d in glob.glob(f"{folder}/window=*"))
+    assert len(dirs) == 2
+    first = [line for path in sorted(glob.glob(f"{folder}/window={int(t1.timestamp())}/part-*"))
+             for line in open(path).read().splitlines()]
+    assert first == ["2026-03-02 00, a, 3", "2026-03-02 00, b, 1"]
+    back = sorted((r.window_end.replace(tzinfo=UTC), r.line) for r in files.read_window_reports(spark, folder).collect())
+    assert back == sorted((r[0], r[2]) for r in rows)
