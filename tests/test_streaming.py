@@ -171,3 +171,17 @@ def test_wall_clock_hourly_judges_freshness_by_the_batch_clock(spark, scratch):
     sources.run_to_completion(wall_clock.hourly_wall_clock_stream(posts, out, ckpt))
     got = sorted((r.hashtag, r.count_smiles) for r in spark.read.parquet(f"{out}/results").collect())
     assert got == [("fresh1", 1), ("fresh2", 2)]
+
+
+def test_retried_batch_replaces_its_own_output(spark, scratch):
+    t = dt.datetime(2026, 3, 2, 1, tzinfo=UTC)
+    closed = spark.createDataFrame([(t, t, "a", 2), (t, t, "b", 1)],
+                                   "batch_end timestamp, hour_ts timestamp, hashtag string, count_smiles bigint")
+    write = hourly_stream.rank_closed_batches(f"{scratch}/out", n=10)
+    write(closed, 5)
+    write(closed, 6)
+    write(closed, 5)
+    results = spark.read.parquet(f"{scratch}/out/results")
+    assert results.count() == 4
+    assert sorted(r.batch for r in results.select("batch").distinct().collect()) == [5, 6]
+    assert spark.read.text(f"{scratch}/out/lines").count() == 4
