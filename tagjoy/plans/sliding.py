@@ -147,8 +147,8 @@ def window_result_count(spark: SparkSession, folder: str) -> DataFrame:
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The leaders of each non-empty window as report lines, best first by ``rank``.
 
-    The reports are also written, one folder per non-empty window with its
-    lines in rank order, under the run's folder in the checkpoint root.
+    The reports are also written - per UTC day, window by window, each best
+    first - under the run's folder in the checkpoint root.
     """
     from tagjoy.session import new_run_dir
     from tagjoy.sinks import files

@@ -84,18 +84,23 @@ def write_batch_table(df: DataFrame, folder: str, batch_id) -> None:
 
 
 def write_window_reports(report: DataFrame, folder: str) -> None:
-    """Write each window's report lines, best first, under ``folder/window=<end epoch seconds>``.
+    """Write every window's report lines, best first, partitioned by UTC day.
 
-    ``report`` holds ``window_end``, ``rank`` and ``line``.  Rows are hash
-    partitioned by window, so each report is written by one task in rank
-    order; windows without rows get no folder.
+    ``report`` holds ``window_end``, ``rank`` and ``line``.  Each written line
+    is ``<window end yyyy-MM-dd HH:mm:ss> | <line>``; within a day's files the
+    lines run window by window, each window best first.  One folder per day
+    rather than per window keeps the file count bounded by the time span at
+    day granularity; a day holds at most ``144 windows x n`` report lines.
     """
-    (report.select(F.unix_seconds("window_end").alias("window"), "rank", F.col("line").alias("value"))
-     .repartition("window").sortWithinPartitions("window", "rank")
-     .drop("rank").write.mode("overwrite").partitionBy("window").text(folder))
+    (report.select(time.utc_date("window_end").alias("day"), "window_end", "rank",
+                   F.concat(time.utc_seconds_text("window_end"), F.lit(" | "), F.col("line")).alias("value"))
+     .repartition("day").sortWithinPartitions("day", "window_end", "rank")
+     .select("day", "value").write.mode("overwrite").partitionBy("day").text(folder))
 
 
 def read_window_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Report lines written by ``write_window_reports`` with their window end."""
-    return spark.read.text(folder).select(F.timestamp_seconds(F.col("window").cast("long")).alias("window_end"),
-                                          F.col("value").alias("line"))
+    lines = spark.read.text(folder)
+    stamp = F.concat(F.substring("value", 1, 19), F.lit("Z"))
+    return lines.select(F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ssXXX")).alias("window_end"),
+                        F.substring("value", 23, 1 << 30).alias("line"))
