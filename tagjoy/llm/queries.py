@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagjoy.llm import contamination, passages, simhash
+from tagjoy.llm import contamination, languages, passages, pieces, simhash, tokencounts, urlrules
 from tagjoy.session import new_run_dir
 from tagjoy.sources.tables import read_table
 
@@ -30,3 +30,39 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document and of each of its lines."""
+    return tokencounts.count_tokens(read_table(spark, folder, "documents"), tokencounts.read_ranks())
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document, and a digest of the text decoded from them."""
+    model = pieces.read_model()
+    decoded = pieces.decode_texts(pieces.encode_texts(read_table(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+#: Rules for the crawl: which hosts and sections of them to keep.
+URL_RULES = [
+    ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"), ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of each page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urlrules.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from three quarters of them; the others are held out."""
+    docs = read_table(spark, folder, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    profiles = languages.learn_profiles(docs.where("NOT held_out"))
+    found = languages.identify_languages(docs, profiles)
+    return found.select("doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"),
+                        "lang_pred", "score")

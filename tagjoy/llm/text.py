@@ -142,6 +142,12 @@ def hash_windows(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarra
     return _spans(hashes, starts, starts + size)
 
 
+def gathered(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """values[begin:begin + size] of all spans, one after another."""
+    shift = np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+    return values[shift + np.arange(len(shift))]
+
+
 def covered(starts: np.ndarray, size: int, count: int) -> np.ndarray:
     """Which of ``count`` places lie in a window of ``size`` places from one of the starts."""
     edges = np.bincount(starts, minlength=count + 1) - np.bincount(starts + size, minlength=count + 1)[:count + 1]
