@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagjoy.llm import contamination, languages, passages, pieces, simhash, tokencounts, urlrules
+from tagjoy.llm import contamination, languages, passages, personal, pieces, quality, simhash, tokencounts, urlrules
 from tagjoy.session import new_run_dir
 from tagjoy.sources.tables import read_table
 
@@ -66,3 +66,24 @@ def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = languages.identify_languages(docs, profiles)
     return found.select("doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"),
                         "lang_pred", "score")
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from the labels of four fifths of them; the others are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    measured = quality.measure(read_table(spark, folder, "documents")).checkpoint()
+    ranking = quality.learn_ranking(measured.where(~held_out), read_table(spark, folder, "labels"))
+    scored = measured.select("doc_id", held_out.alias("held_out"), quality.quality_score(ranking, 0.3).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and places by strict rules, and all places found."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal.find_personal_data(docs, personal.learn_judge(docs))
+    strict = F.filter("spans", lambda s: s["base"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda kind: F.filter(strict, lambda s: s["kind"] == kind)
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(strict).cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))

@@ -24,7 +24,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
 _RADIX = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
@@ -126,20 +126,20 @@ def _powers(base: int, count: int) -> np.ndarray:
     return _POWERS[base][:count]
 
 
-def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A polynomial hash of values[start:end] for each span, from one running sum."""
+def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of values[start:end] for each span, all from one running sum."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(_RADIX, len(values)), out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * _powers(pow(_RADIX, -1, 2**64), len(values) + 1)[starts])
 
 
 def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
-    return _spans(_BYTE_VALUES[data], words.starts, words.ends)
+    return hash_spans(BYTE_VALUES[data], words.starts, words.ends)
 
 
 def hash_windows(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` words from each start on."""
-    return _spans(hashes, starts, starts + size)
+    return hash_spans(hashes, starts, starts + size)
 
 
 def gathered(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
