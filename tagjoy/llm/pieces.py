@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from math import inf, log
 
 import numpy as np
@@ -41,7 +41,7 @@ class Pieces:
     """
 
     #: Runs of text remembered with their ids; beyond that the memory starts afresh.
-    KNOWN = 800_000
+    KNOWN = 400_000
 
     def __init__(self, model: bytes, by_rank: bool = True):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -51,14 +51,7 @@ class Pieces:
                                         or self.model.is_unknown(i) or self.model.is_unused(i))]
         names = [self.model.id_to_piece(i).replace(BLANK, " ") for i in plain]
         weights = [-log(rank + 10) if by_rank else self.model.get_score(i) for rank, i in enumerate(plain)]
-        # By first character: id and weight of the piece that ends there, and what may follow.
-        self.tree: dict[str, list] = {}
-        for name, i, weight in zip(names, plain, weights):
-            follow = self.tree
-            for char in name:
-                node = follow.setdefault(char, [-1, -inf, {}])
-                follow = node[2]
-            node[:2] = i, weight
+        self.plain = list(zip(names, plain, weights))
         spelled = dict(zip(plain, (name.encode() for name in names)))
         spelled.update((i, bytes([value])) for value, i in self.bytes.items())
         self.spelled = np.frombuffer(b"".join(spelled.get(i, b"") for i in ids), np.uint8)
@@ -72,6 +65,18 @@ class Pieces:
         self.by_word = not any(" " in name.lstrip(" ") for name in names)
         self.known: dict[bytes, bytes] = {}
 
+    @cached_property
+    def tree(self) -> dict[str, list]:
+        """By first character: id and weight of the piece that ends there, and what may follow."""
+        tree: dict[str, list] = {}
+        for name, i, weight in self.plain:
+            follow = tree
+            for char in name:
+                node = follow.setdefault(char, [-1, -inf, {}])
+                follow = node[2]
+            node[:2] = i, weight
+        return tree
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each begin, with the end last."""
         normal = [self.model.normalize(text or "").replace(BLANK, " ").encode() for text in texts]
@@ -174,7 +179,7 @@ def encode_texts(docs: DataFrame, model: bytes, by_rank: bool = True, id_column:
 
 def _encode(model: bytes, by_rank: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = Pieces(model, by_rank)
-    for batch in tx.slices(batches, "text", 4 << 20):
+    for batch in tx.slices(batches, "text"):
         ids, offsets = pieces.encode(batch.column("text").to_pylist())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))],
