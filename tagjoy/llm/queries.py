@@ -80,7 +80,7 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts and places by strict rules, and all places found."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = personal.find_personal_data(docs, personal.learn_judge(docs))
+    found = personal.find_personal_data(docs)
     strict = F.filter("spans", lambda s: s["base"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of = lambda kind: F.filter(strict, lambda s: s["kind"] == kind)
