@@ -27,7 +27,10 @@ def keyword_predicate(text: Column, terms: list[str]) -> Column:
             tests.append(text.contains(t))
         else:
             tests.append(F.lower(text).contains(t.lower()))
-    return reduce(lambda a, b: a | b, tests)
+    # Joined pairwise, so the depth of the condition grows with the logarithm of the terms.
+    while len(tests) > 1:
+        tests = [reduce(lambda a, b: a | b, tests[i:i + 2]) for i in range(0, len(tests), 2)]
+    return tests[0]
 
 
 def keyword_filter(df: DataFrame, terms: list[str], text_col: str = "text") -> DataFrame:

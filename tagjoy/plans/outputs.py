@@ -10,6 +10,8 @@ from tagjoy.plans import hourly
 from tagjoy.session import new_run_dir
 from tagjoy.sinks import files
 
+#: A tag may hold line breaks; the record separator before the line feed marks the end of a line.
+LINE_END = "\x1e\n"
 HOURLY_CSV_SCHEMA = "batch_end string, hour_ts string, hashtag string, count_smiles bigint"
 
 
@@ -22,13 +24,14 @@ def write_batch_lines_by_end(lines: DataFrame, folder: str) -> None:
     """
     (lines.select(F.unix_seconds("batch_end").alias("batch"), F.col("line").alias("value"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").text(folder))
+     .partitionBy("batch").text(folder, lineSep=LINE_END))
 
 
 def read_batch_lines_by_end(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of a folder written by ``write_batch_lines_by_end`` with their batch end."""
-    return spark.read.text(folder).select(F.timestamp_seconds(F.col("batch").cast("long")).alias("batch_end"),
-                                          F.col("value").alias("line"))
+    lines = spark.read.text(folder, lineSep=LINE_END)
+    batch = F.col("batch") if "batch" in lines.columns else F.lit(None)  # nothing written yet
+    return lines.select(F.timestamp_seconds(batch.cast("long")).alias("batch_end"), F.col("value").alias("line"))
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,28 +13,24 @@ from tagjoy.plans import sqlparts as q
 from tagjoy.sources import tables
 
 
-def keyword_matches(statuses_df: DataFrame, terms_by_job: dict[str, list[str]]) -> DataFrame:
-    """For each job, the statuses whose text holds any of its tracked terms.
+def keyword_matches(statuses_df: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each job of ``terms (job, term)``, the statuses whose text holds any of its terms, ignoring case.
 
-    A status matching several terms of a job appears once for that job.  One
-    scan tags each status with the jobs it matches and explodes that short
-    list, so the table is read once however many jobs there are.
+    A status matching several terms of a job appears once for that job.  The
+    subscriptions become one value that every task gets, so the statuses are
+    read once however many jobs and terms there are.
     """
-    text = F.col("text")
-    matched = F.array_compact(F.array(*[
-        F.when(F.coalesce(filters.keyword_predicate(text, terms), F.lit(False)), F.lit(job))
-        for job, terms in sorted(terms_by_job.items())]))
-    return statuses_df.select(F.explode(matched).alias("job"), "status_id", "arrival_ts")
+    by_job = terms.groupBy("job").agg(F.collect_set(F.lower("term")).alias("terms"))
+    jobs = by_job.agg(F.collect_list(F.struct("job", "terms"))).scalar()
+    matched = F.filter("_jobs", lambda j: F.exists(j["terms"], lambda term: F.contains(F.col("_text"), term)))
+    lowered = statuses_df.select("status_id", "arrival_ts", F.lower("text").alias("_text"), jobs.alias("_jobs"))
+    return lowered.select(F.explode(matched).alias("j"), "status_id", "arrival_ts").select(
+        "j.job", "status_id", "arrival_ts")
 
 
 def keyword_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Statuses each job's stream subscription would deliver."""
-    terms_table = tables.read_table(spark, folder, "track_terms").select("job").distinct()
-    jobs = sorted(r.job for r in terms_table.limit(1001).collect())
-    if len(jobs) > 1000:
-        raise ValueError("too many jobs in track_terms")
-    return keyword_matches(tables.statuses(spark, folder),
-                           {job: tables.track_terms(spark, folder, job) for job in jobs})
+    return keyword_matches(tables.statuses(spark, folder), tables.read_table(spark, folder, "track_terms"))
 
 
 def language_filter(spark: SparkSession, folder: str) -> DataFrame:

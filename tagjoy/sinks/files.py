@@ -24,7 +24,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "\\N",
+    "nullValue": "\x01null\x01",
 }
 
 
@@ -78,6 +78,11 @@ def read_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
                                           F.col("value").alias("line"))
 
 
+def create_batch_table(spark: SparkSession, schema: str, folder: str) -> None:
+    """Make sure that a table of batches exists, so that it can be read before its first row."""
+    spark.createDataFrame([], f"{schema}, batch long").write.mode("append").partitionBy("batch").parquet(folder)
+
+
 def write_batch_table(df: DataFrame, folder: str, batch_id) -> None:
     """Write one batch's rows as Parquet under ``folder/batch=<id>``, replacing that batch only."""
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")

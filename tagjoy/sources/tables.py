@@ -41,13 +41,9 @@ def posts_from_statuses(spark: SparkSession, folder: str) -> DataFrame:
 def track_terms(spark: SparkSession, folder: str, job: str | None = None) -> list[str]:
     """The keywords a job's stream subscription tracks.
 
-    The subscription is configuration, a handful of rows; it is read on the
-    driver because it parameterises the filter, and its size is checked.
+    The subscription is configuration of the job, so it is read on the driver.
     """
     df = read_table(spark, folder, "track_terms")
     if job is not None:
         df = df.where(F.col("job") == job)
-    rows = df.select("term").distinct().limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("more than 10000 tracked terms; filter with a join instead")
-    return sorted(r.term for r in rows if r.term is not None)
+    return sorted(r.term for r in df.select("term").distinct().collect() if r.term is not None)

@@ -19,6 +19,7 @@ from tagjoy.operators import filters, windows
 from tagjoy.plans import hourly as plan
 from tagjoy.sinks import files
 
+RESULTS = "batch_end timestamp, hour_ts timestamp, hashtag string, count_smiles long, line string"
 HOURLY_TERMS = ("#", ":)")
 
 
@@ -57,6 +58,7 @@ def hourly_stream(posts_stream: DataFrame, out_dir: str, checkpoint: str, n: int
                   terms=HOURLY_TERMS):
     """A stream writer for the hourly job; start it with the trigger of choice."""
     closed = closed_batch_candidates(posts_stream, trigger_seconds, watermark_seconds=watermark_seconds, terms=terms)
+    files.create_batch_table(posts_stream.sparkSession, RESULTS, f"{out_dir}/results")
     return (closed.writeStream.outputMode("append")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(rank_closed_batches(out_dir, n)))
@@ -64,4 +66,4 @@ def hourly_stream(posts_stream: DataFrame, out_dir: str, checkpoint: str, n: int
 
 def read_results(spark, out_dir: str) -> DataFrame:
     """The ranked rows written so far."""
-    return spark.read.parquet(f"{out_dir}/results").drop("batch")
+    return spark.read.schema(RESULTS).parquet(f"{out_dir}/results").drop("batch")

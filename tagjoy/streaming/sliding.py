@@ -22,6 +22,7 @@ from tagjoy.operators import aggregates, filters, windows
 from tagjoy.plans import sliding as plan
 from tagjoy.sinks import files
 
+RESULTS = "window_end timestamp, rank int, hour_ts timestamp, hashtag string, count_smiles long"
 SLIDING_TERMS = ("#",)
 
 
@@ -69,6 +70,7 @@ def sliding_stream(posts_stream: DataFrame, out_dir: str, checkpoint: str, n: in
                    watermark_seconds: int = 600, terms=SLIDING_TERMS, id_col: str = "post_id"):
     """A stream writer for the sliding job; start it with the trigger of choice."""
     keys = closed_window_keys(posts_stream, length_s, slide_s, watermark_seconds, terms, id_col)
+    files.create_batch_table(posts_stream.sparkSession, RESULTS, f"{out_dir}/results")
     return (keys.writeStream.outputMode("append")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(report_closed_windows(out_dir, n)))
@@ -76,4 +78,4 @@ def sliding_stream(posts_stream: DataFrame, out_dir: str, checkpoint: str, n: in
 
 def read_results(spark, out_dir: str) -> DataFrame:
     """The ranked window leaders written so far."""
-    return spark.read.parquet(f"{out_dir}/results").drop("batch")
+    return spark.read.schema(RESULTS).parquet(f"{out_dir}/results").drop("batch")

@@ -1,5 +1,4 @@
-"""The hourly and sliding scenarios with small hand-built posts: one batch of
-thirteen posts with a late one, and three batches through a sliding window."""
+"""Small hand-built posts through the hourly and the sliding ranking, with results worked out by hand."""
 
 import datetime as dt
 
@@ -10,20 +9,8 @@ from tagjoy.operators import ranking
 from tagjoy.plans import hourly, sliding, watermark
 
 UTC = dt.timezone.utc
-NOW = dt.datetime(2024, 1, 1, 12, 30, tzinfo=UTC)
-LATE = NOW - dt.timedelta(hours=2)
-E1, E2 = "\U0001F600", "\U0001F642"
-
-# (batch, tags, late, smiles) - made up for the test.
-LAYOUT = [
-    (1, ["A0", "A1", "A2"], False, 0), (1, ["I1", "B1", "B2"], False, 1),
-    (1, ["C0", "C1", "C2"], False, 0), (1, ["D0", "D1", "D2"], False, 0),
-    (2, ["E0", "E1", "E2"], False, 3), (2, ["F0", "F1", "F2"], False, 0),
-    (2, ["G0", "G1", "G2"], True, 5), (2, ["H0", "H1", "H2"], False, 0),
-    (3, ["I0", "I1", ":):):)"], False, 3), (3, ["J0", "J1", "J2"], False, 0),
-    (3, ["K0", "K1", "I1"], False, 2), (3, ["L0", "I1", "L2"], False, 1),
-    (3, ["S1"], False, 6),
-]
+CLOCK = dt.datetime(2025, 6, 14, 9, 20, tzinfo=UTC)
+E1 = "\U0001F600"
 
 
 def iso(t):
@@ -31,62 +18,46 @@ def iso(t):
 
 
 def hourly_posts(spark):
-    rows = []
-    for i, (batch, tags, late, n) in enumerate(LAYOUT):
-        rows.append((i + 1, "post" + " :)" * n, tags, iso(LATE if late else NOW), "en",
-                     NOW + dt.timedelta(seconds=2 * batch)))
-    return spark.createDataFrame(rows, schemas.FULL_POST)
+    """Made-up posts: minutes before the clock, smiles and tags."""
+    posts = [(5, 2, ["harbor"]), (10, 4, ["harbor", "lantern"]), (59, 1, ["lantern"]), (61, 7, ["lantern"]),
+             (0, 4, ["harbor"]), (3, 3, ["violet"]), (2, 0, ["quiet"]), (60, 2, ["edge"])]
+    return spark.createDataFrame([
+        (i, "post" + " :)" * n, tags, iso(CLOCK - dt.timedelta(minutes=age)), "en", CLOCK)
+        for i, (age, n, tags) in enumerate(posts)], schemas.FULL_POST)
 
 
-def sliding_posts(spark):
-    rows = []
-    for i, (batch, tags, late, n) in enumerate(LAYOUT[:12]):
-        if i == 6:
-            tags = ["G2"]
-        emoji = (E1 if i % 2 else E2) * n
-        rows.append((i + 1, "post " + emoji, tags, iso(LATE if late else NOW), "en",
-                     dt.datetime(2024, 1, 1, 12, 30, 2 * batch, tzinfo=UTC)))
-    return spark.createDataFrame(rows, schemas.FULL_POST)
+def test_hourly_ranking_cuts_each_hour_and_breaks_ties_by_tag(spark):
+    got = hourly.hourly_ranking(hourly_posts(spark), clock=CLOCK, n=2)
+    assert sorted(r.line for r in got.collect()) == [
+        "2025-06-14 08:00:00, edge, 2", "2025-06-14 08:00:00, lantern, 1",
+        "2025-06-14 09:00:00, harbor, 4", "2025-06-14 09:00:00, lantern, 4"]
 
 
-def test_hourly_ranking_of_one_batch(spark):
-    got = hourly.hourly_ranking(hourly_posts(spark), clock=NOW, n=4).orderBy(F.desc("count_smiles"), "hashtag")
-    rows = [(r.hashtag, r.count_smiles, r.line) for r in got.collect()]
-    assert rows == [("S1", 6, "2024-01-01 12:00:00, S1, 6"), (":):):)", 3, "2024-01-01 12:00:00, :):):), 3"),
-                    ("E0", 3, "2024-01-01 12:00:00, E0, 3"), ("E1", 3, "2024-01-01 12:00:00, E1, 3")]
+def test_hourly_candidates_keep_distinct_scores_and_drop_late_posts(spark):
+    cands = hourly.rank_distinct_scores(hourly.smile_candidates(hourly_posts(spark), CLOCK), n=100)
+    assert sorted((r.hour_ts.hour, r.hashtag, r.count_smiles) for r in cands.collect()) == [
+        (8, "edge", 2), (8, "lantern", 1), (9, "harbor", 2), (9, "harbor", 4), (9, "lantern", 4), (9, "violet", 3)]
 
 
-def test_hourly_candidates_keep_distinct_scores_and_drop_late_posts(spark):
-    cands = hourly.rank_distinct_scores(hourly.smile_candidates(hourly_posts(spark), NOW), n=100)
-    rows = {(r.hashtag, r.count_smiles) for r in cands.collect()}
-    assert len(rows) == 15
-    assert {("I1", 3), ("I1", 2), ("I1", 1)} <= rows
-    assert not any(tag.startswith("G") for tag, _ in rows)
-
-
-def test_hourly_replay_ranks_each_batch_alone(spark):
-    posts = hourly_posts(spark).withColumn(
-        "arrival_ts", F.timestamp_add("HOUR", F.col("post_id") % 3, F.lit(NOW).cast("timestamp")))
-    fresh = posts.withColumn("created_at", F.date_format("arrival_ts", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-    got = hourly.hourly_replay(fresh, 3600, 4)
-    per_batch = {r.batch_end: r.n for r in got.groupBy("batch_end").agg(F.count("*").alias("n")).collect()}
-    assert all(n <= 4 for n in per_batch.values())
-    assert len(per_batch) == 3
-    # The same posts judged against later batch clocks are stale, except the first batch.
-    stale = hourly.hourly_replay(posts, 3600, 4).select("batch_end").distinct().count()
-    assert stale == 1
-
-
-def test_sliding_first_score_wins(spark):
-    keys = sliding.sliding_keys(sliding_posts(spark), 16, 2)
-    full = keys.where(F.col("window_end") == dt.datetime(2024, 1, 1, 12, 30, 8, tzinfo=UTC))
-    scores = {(r.hour_ts.hour, r.hashtag): r.count_smiles for r in full.collect()}
-    assert len(scores) == 13
-    assert scores[(12, "I1")] == 1
-    assert scores[(10, "G2")] == 5
-    ranked = sliding.rank_windows(full, 10).orderBy("rank").collect()
-    assert [r.hashtag for r in ranked][:3] == ["G2", ":):):)", "E0"]
-    assert ranked[-1].hashtag == "B2" and len(ranked) == 10
+def test_hourly_replay_judges_each_batch_by_its_own_end(spark):
+    def at(hour, minute):
+        return dt.datetime(2025, 6, 14, hour, minute, tzinfo=UTC)
+    # The same post is fresh in the batch that ends at 10:00 and stale an hour later.
+    rows = [(1, ":)", ["harbor"], iso(at(9, 5)), "en", at(9, 10)), (2, ":)", ["harbor"], iso(at(9, 5)), "en", at(10, 10)),
+            (3, ":) :)", ["violet"], iso(at(10, 20)), "en", at(10, 21))]
+    got = hourly.hourly_replay(spark.createDataFrame(rows, schemas.FULL_POST), 3600, 4).collect()
+    assert sorted((r.batch_end.hour, r.hashtag, r.count_smiles) for r in got) == [(10, "harbor", 1), (11, "violet", 2)]
+
+
+def test_first_score_holds_until_its_post_slides_out(spark):
+    def at(second):
+        return dt.datetime(2025, 6, 14, 9, 0, second, tzinfo=UTC)
+    rows = [(1, E1 * 2, ["river"], iso(at(0)), "en", at(5)), (2, E1 * 5, ["river"], iso(at(0)), "en", at(25)),
+            (3, E1 * 3, ["stone"], iso(at(0)), "en", at(26)), (4, E1 * 9, ["otro"], iso(at(0)), "es", at(26))]
+    keys = sliding.sliding_keys(spark.createDataFrame(rows, schemas.FULL_POST), 40, 20)
+    got = sorted((r.window_end.minute * 60 + r.window_end.second, r.rank, r.hashtag, r.count_smiles)
+                 for r in sliding.rank_windows(keys, 10).collect())
+    assert got == [(20, 1, "river", 2), (40, 1, "stone", 3), (40, 2, "river", 2), (60, 1, "river", 5), (60, 2, "stone", 3)]
 
 
 def test_zero_score_never_wins(spark):
@@ -117,7 +88,7 @@ def test_global_rank_matches_sorting(spark):
 
 
 def test_top_n_plan_uses_group_limit_and_no_python(spark):
-    plan = hourly.hourly_ranking(hourly_posts(spark), clock=NOW)._jdf.queryExecution().executedPlan().toString()
+    plan = hourly.hourly_ranking(hourly_posts(spark), clock=CLOCK)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 

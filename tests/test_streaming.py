@@ -130,30 +130,34 @@ def test_closed_hours_ranked_once(spark, scratch):
     assert got.exceptAll(want).count() == 0
 
 
-def test_three_batches_append_ten_lines(spark, scratch):
-    """Three 2 s arrival batches of made-up posts, each ranked alone (top 4) and appended as lines."""
-    now = dt.datetime(2024, 1, 1, 12, 30, tzinfo=UTC)
-    layout = [  # (batch, tags, hours late, smiles)
-        (1, ["A0", "A1", "A2"], 0, 0), (1, ["I1", "B1", "B2"], 0, 1), (1, ["C0", "C1", "C2"], 0, 0),
-        (1, ["D0", "D1", "D2"], 0, 0), (2, ["E0", "E1", "E2"], 0, 3), (2, ["F0", "F1", "F2"], 0, 0),
-        (2, ["G0", "G1", "G2"], 2, 5), (2, ["H0", "H1", "H2"], 0, 0), (3, ["I0", "I1", ":):):)"], 0, 3),
-        (3, ["J0", "J1", "J2"], 0, 0), (3, ["K0", "K1", "I1"], 0, 2), (3, ["S1"], 0, 6)]
+def test_each_batch_appends_its_own_lines(spark, scratch):
+    """Two one-minute batches of made-up posts, each ranked alone with two places."""
+    start = dt.datetime(2025, 6, 14, 9, 0, tzinfo=UTC)
+    # Second of arrival, hours between creation and arrival, smiles, tag.
+    posts = [(10, 0, 1, "fern"), (11, 0, 2, "reed"), (12, 0, 2, "moss"), (65, 0, 3, "fern"), (66, 3, 9, "moss"), (67, 0, 1, "fern")]
     rows = []
-    for i, (batch, tags, late, n) in enumerate(layout):
-        created = (now - dt.timedelta(hours=late)).strftime("%Y-%m-%dT%H:%M:%SZ")
-        entities = {"hashtags": [{"text": t, "indices": None} for t in tags]}
-        rows.append((i, created, "post" + " :)" * n + " #x", "en", entities, None, "", None,
-                     now + dt.timedelta(seconds=2 * batch)))
-    statuses = spark.createDataFrame(rows, schemas.STATUS)
+    for i, (second, late, n, tag) in enumerate(posts):
+        arrival = start + dt.timedelta(seconds=second)
+        created = (arrival - dt.timedelta(hours=late)).strftime("%Y-%m-%dT%H:%M:%SZ")
+        rows.append((i, created, "post" + " :)" * n, "en", {"hashtags": [{"text": tag, "indices": None}]}, None, "", None, arrival))
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
-    land(statuses.unionByName(sentinel(spark)), landing, 2)
-    posts = sources.status_posts(sources.read_status_stream(spark, landing, 1))
-    sources.run_to_completion(hourly_stream.hourly_stream(posts, out, ckpt, n=4, trigger_seconds=2))
+    land(spark.createDataFrame(rows, schemas.STATUS).unionByName(sentinel(spark)), landing, 60)
+    stream = sources.status_posts(sources.read_status_stream(spark, landing, 1))
+    sources.run_to_completion(hourly_stream.hourly_stream(stream, out, ckpt, n=2, trigger_seconds=60))
     lines = sorted(r.value for r in spark.read.text(f"{out}/lines").collect())
-    hour = "2024-01-01 12:00:00"
-    want = [f"{hour}, {t}, {s}" for t, s in [("B1", 1), ("B2", 1), ("I1", 1), ("E0", 3), ("E1", 3), ("E2", 3),
-                                             ("S1", 6), (":):):)", 3), ("I0", 3), ("I1", 3)]]
-    assert lines == sorted(want)
+    assert lines == [f"2025-06-14 09:00:00, {x}" for x in ("fern, 1", "fern, 3", "moss, 2", "reed, 2")]
+
+
+def test_stream_without_smiles_has_an_empty_result(spark, scratch):
+    statuses = made_up_statuses(spark, 20).withColumn("text", F.lit("no smile #x"))
+    landing = f"{scratch}/landing"
+    land(statuses.unionByName(sentinel(spark)), landing, 3600)
+    posts = sources.status_posts(sources.read_status_stream(spark, landing, 9))
+    for job in (hourly_stream, sliding_stream):
+        start = job.hourly_stream if job is hourly_stream else job.sliding_stream
+        out = f"{scratch}/{job.__name__}"
+        sources.run_to_completion(start(posts, out, f"{out}-checkpoint"))
+        assert job.read_results(spark, out).collect() == []
 
 
 def test_wall_clock_hourly_judges_freshness_by_the_batch_clock(spark, scratch):
