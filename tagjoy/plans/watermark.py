@@ -38,16 +38,28 @@ def batch_watermarks(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,
                             .alias("watermark_us"))
 
 
-def watermarked_first_scores(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,
-                             delay_seconds: int = DELAY_SECONDS) -> DataFrame:
-    """First score per ``(hour_ts, hashtag)`` over rows not dropped as stragglers."""
+def with_watermark(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,
+                   delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """Add each row's arrival ``batch`` and whether that batch's watermark drops it (``straggler``)."""
     step = batch_seconds * MICROS_PER_SECOND
     us = epoch_micros("arrival_ts")
     batched = rows.withColumn("batch", ((us - F.pmod(us, F.lit(step))) / F.lit(step)).cast("long"))
     marks = batch_watermarks(batched, batch_seconds, delay_seconds)
     hour_end_us = epoch_micros("hour_ts") + F.lit(3600 * MICROS_PER_SECOND)
-    kept = (batched.join(marks, "batch")
-            .where(F.col("watermark_us").isNull() | (hour_end_us > F.col("watermark_us"))))
+    return batched.join(marks, "batch").withColumn(
+        "straggler", F.coalesce(hour_end_us <= F.col("watermark_us"), F.lit(False)))
+
+
+def straggler_batches(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,
+                      delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """The arrival batches in which at least one row is dropped."""
+    return with_watermark(rows, batch_seconds, delay_seconds).where("straggler").select("batch").distinct()
+
+
+def watermarked_first_scores(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,
+                             delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """First score per ``(hour_ts, hashtag)`` over rows not dropped as stragglers."""
+    kept = with_watermark(rows, batch_seconds, delay_seconds).where("NOT straggler")
     return aggregates.first_score_per_key(kept).drop("n_posts")
 
 

@@ -24,6 +24,14 @@ def read_status_stream(spark: SparkSession, landing: str, max_files_per_trigger:
             .load(landing))
 
 
+def read_post_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 8) -> DataFrame:
+    """Posts landed as Parquet files under ``landing``, already narrowed to a ranking's fields."""
+    return (spark.readStream.format("parquet").schema(schemas.FULL_POST)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("latestFirst", "false")
+            .load(landing))
+
+
 def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Raw stream lines landed as Parquet files of ``(line_id, file_name, landed_at, value)``."""
     return (spark.readStream.format("parquet").schema(schemas.STATUS_LINE)

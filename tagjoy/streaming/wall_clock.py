@@ -3,9 +3,10 @@
 The hourly job ranks each micro-batch on its own and judges freshness
 against the batch's clock.  Inside a stream ``current_timestamp()`` is the
 batch's start time, recorded in the offset log, so a retried batch sees the
-same clock and writes the same output.  The sliding job stamps each row with
-that clock and groups by windows of it, so a window holds what was
-processed during it.
+same clock and writes the same output.  The sliding job reports at every
+trigger, new posts or not: a ticking source keeps its batches coming, and scored
+posts are kept in a table by processing minute, of which each report reads only
+the last window.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from tagjoy.plans import hourly as hourly_plan
 from tagjoy.plans import sliding as sliding_plan
 from tagjoy.sinks import files
 from tagjoy.streaming.hourly import HOURLY_TERMS
-from tagjoy.streaming.sliding import SLIDING_TERMS, report_closed_windows
+from tagjoy.streaming.sliding import RESULTS, SLIDING_TERMS, report_closed_windows
+
+HOURLY_RESULTS = "hour_ts timestamp, hashtag string, count_smiles long, line string"
+SCORED = "hour_ts timestamp, hashtag string, count_smiles long, post_id long, processed_ts timestamp"
+MINUTE_US = 60_000_000
 
 
 def hourly_wall_clock_stream(posts_stream: DataFrame, out_dir: str, checkpoint: str,
@@ -39,18 +44,50 @@ def hourly_wall_clock_stream(posts_stream: DataFrame, out_dir: str, checkpoint:
         finally:
             ranked.unpersist()
 
+    files.create_batch_table(posts_stream.sparkSession, HOURLY_RESULTS, f"{out_dir}/results")
     return stamped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
 
 
+def read_hourly_results(spark, out_dir: str) -> DataFrame:
+    """The hourly job's ranked rows written so far."""
+    return spark.read.schema(HOURLY_RESULTS).parquet(f"{out_dir}/results").drop("batch")
+
+
 def sliding_wall_clock_stream(posts_stream: DataFrame, out_dir: str, checkpoint: str,
                               n: int = sliding_plan.TOP_N, length_s: int = sliding_plan.WINDOW_SECONDS,
-                              slide_s: int = sliding_plan.SLIDE_SECONDS, terms=SLIDING_TERMS):
-    """Writer for the sliding job over windows of processing time."""
+                              terms=SLIDING_TERMS):
+    """Writer that reports, at every trigger, the leaders of the last ``length_s`` seconds.
+
+    The trigger interval is the window's slide.  Scored posts stay under
+    ``out_dir/scored``; minutes older than a window are not read again and can be expired.
+    """
+    spark = posts_stream.sparkSession
     rows = sliding_plan.emoji_rows(filters.keyword_filter(posts_stream, list(terms)))
-    keys = (rows.withColumn("processed_ts", F.current_timestamp())
-            .withWatermark("processed_ts", "0 seconds")
-            .groupBy(F.window("processed_ts", f"{length_s} seconds", f"{slide_s} seconds"), "hour_ts", "hashtag")
-            .agg(F.min_by("count_smiles", aggregates.arrival_order_key("processed_ts")).alias("count_smiles"))
-            .select(F.col("window.end").alias("window_end"), "hour_ts", "hashtag", "count_smiles"))
-    return (keys.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(report_closed_windows(out_dir, n)))
+    rows = rows.select("hour_ts", "hashtag", "count_smiles", "post_id")
+    ticks = spark.readStream.format("rate").load().select(*(F.lit(None).cast(kind).alias(x) for x, kind in rows.dtypes))
+    scored = f"{out_dir}/scored"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            clock = batch.agg(F.max(F.unix_micros("processed_ts"))).first()[0]
+            if clock is None:
+                return
+            (batch.where("hashtag IS NOT NULL")
+             .withColumn("minute", F.lit(clock // MINUTE_US)).withColumn("batch", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("minute", "batch").parquet(scored))
+        finally:
+            batch.unpersist()
+        start = clock - length_s * 1_000_000
+        window = (batch.sparkSession.read.schema(f"{SCORED}, minute long, batch long").parquet(scored)
+                  .where((F.col("minute") >= start // MINUTE_US) & (F.unix_micros("processed_ts") > start)
+                         & (F.col("batch") <= batch_id)))
+        keys = (window.groupBy("hour_ts", "hashtag")
+                .agg(F.min_by("count_smiles", aggregates.arrival_order_key("processed_ts")).alias("count_smiles"))
+                .select(F.timestamp_micros(F.lit(clock)).alias("window_end"), "hour_ts", "hashtag", "count_smiles"))
+        report_closed_windows(out_dir, n)(keys, batch_id)
+
+    files.create_batch_table(spark, RESULTS, f"{out_dir}/results")
+    return (rows.unionByName(ticks).withColumn("processed_ts", F.current_timestamp())
+            .writeStream.option("checkpointLocation", checkpoint).foreachBatch(each))

@@ -20,6 +20,8 @@ from tagjoy.plans import watermark as plan
 from tagjoy.sinks import files
 
 
+UPDATES = "hour_ts timestamp, hashtag string, count_smiles long, first_post_id long"
+CLOSED = "hour_ts timestamp, rank int, hashtag string, count_smiles long"
 ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
@@ -61,13 +63,14 @@ def score_updates_stream(posts_stream: DataFrame, out_dir: str, checkpoint: str,
     def each(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             files.write_batch_table(batch, f"{out_dir}/updates", batch_id)
+    files.create_batch_table(posts_stream.sparkSession, UPDATES, f"{out_dir}/updates")
     return (hourly_first_scores(posts_stream, delay_seconds).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(each))
 
 
 def latest_scores(spark, out_dir: str) -> DataFrame:
     """The latest recorded state of every key."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
+    updates = spark.read.schema(f"{UPDATES}, batch long").parquet(f"{out_dir}/updates")
     latest = F.max_by(F.struct("count_smiles", "first_post_id"), "batch")
     return (updates.groupBy("hour_ts", "hashtag").agg(latest.alias("_s"))
             .select("hour_ts", "hashtag", "_s.count_smiles", "_s.first_post_id"))
@@ -79,5 +82,11 @@ def closed_hour_top_stream(posts_stream: DataFrame, out_dir: str, checkpoint: st
     def each(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             files.write_batch_table(plan.rank_hours(batch, n), f"{out_dir}/closed", batch_id)
+    files.create_batch_table(posts_stream.sparkSession, CLOSED, f"{out_dir}/closed")
     return (hourly_first_scores(posts_stream, delay_seconds).writeStream.outputMode("append")
             .option("checkpointLocation", checkpoint).foreachBatch(each))
+
+
+def read_closed_hours(spark, out_dir: str) -> DataFrame:
+    """The ranked hours written so far."""
+    return spark.read.schema(CLOSED).parquet(f"{out_dir}/closed").drop("batch")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -177,6 +178,21 @@ def test_wall_clock_hourly_judges_freshness_by_the_batch_clock(spark, scratch):
     assert got == [("fresh1", 1), ("fresh2", 2)]
 
 
+def test_wall_clock_sliding_reports_without_new_posts(spark, scratch):
+    from tagjoy.streaming import wall_clock
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    land(made_up_statuses(spark, 30), landing, 3600)
+    posts = sources.status_posts(sources.read_status_stream(spark, landing, 9))
+    for _ in range(2):
+        sources.run_to_completion(wall_clock.sliding_wall_clock_stream(posts, out, ckpt))
+        time.sleep(1.1)
+    ticks = {}
+    for r in sliding_stream.read_results(spark, out).collect():
+        ticks.setdefault(r.window_end, []).append((r.rank, r.hour_ts, r.hashtag, r.count_smiles))
+    first, *later = (sorted(rows) for _, rows in sorted(ticks.items()))
+    assert first and later and all(rows == first for rows in later)
+
+
 def test_retried_batch_replaces_its_own_output(spark, scratch):
     t = dt.datetime(2026, 3, 2, 1, tzinfo=UTC)
     closed = spark.createDataFrame([(t, t, "a", 2), (t, t, "b", 1)],
