@@ -2,6 +2,7 @@
 
     python -m tagjoy.cli hourly-stream --landing L --out O --checkpoint C [--trigger-seconds 3600]
     python -m tagjoy.cli sliding-stream --landing L --out O --checkpoint C [--window-seconds 3600 --slide-seconds 600]
+    python -m tagjoy.cli closed-hours-stream --landing L --out O --checkpoint C [--watermark-seconds 3600]
     python -m tagjoy.cli ingest-stream --landing L --out O --checkpoint C
     python -m tagjoy.cli batch QUERY --tables T --out O
 
@@ -12,6 +13,7 @@ stopped, or until the files landed so far are consumed with ``--available-now``.
 from __future__ import annotations
 
 import argparse
+from contextlib import nullcontext
 
 from tagjoy.plans import approx, audits, hourly, ingest, posts, sliding, watermark
 
@@ -55,7 +57,7 @@ def parser() -> argparse.ArgumentParser:
     """Options of each command, with the jobs' defaults (top 10, 3600 s batches, 600 s windows)."""
     p = argparse.ArgumentParser(prog="tagjoy", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("hourly-stream", "sliding-stream"):
+    for name in ("hourly-stream", "sliding-stream", "closed-hours-stream"):
         s = sub.add_parser(name)
         s.add_argument("--landing", required=True, help="folder of landed status files")
         s.add_argument("--format", default="parquet", choices=["parquet", "json", "lines"],
@@ -70,6 +72,8 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--master", default=None)
     sub.choices["hourly-stream"].add_argument("--batch-seconds", type=int, default=3600,
                                               help="arrival batch each ranking covers")
+    # This job's watermark follows creation times, which lag further behind than arrivals.
+    sub.choices["closed-hours-stream"].set_defaults(watermark_seconds=watermark.DELAY_SECONDS)
     sub.choices["sliding-stream"].add_argument("--window-seconds", type=int, default=600)
     sub.choices["sliding-stream"].add_argument("--slide-seconds", type=int, default=None,
                                                help="defaults to the trigger interval")
@@ -90,8 +94,9 @@ def parser() -> argparse.ArgumentParser:
 
 
 def _ranking_writers(spark, args) -> list:
-    """Writers of the hourly or sliding job (and the quarantine, for raw lines)."""
+    """Writers of a ranking job (and the quarantine, for raw lines)."""
     from tagjoy.streaming import hourly, sliding, sources
+    from tagjoy.streaming.watermark import closed_hour_top_stream
     writers = []
     if args.format == "lines":
         lines = sources.read_raw_line_stream(spark, args.landing, args.files_per_trigger)
@@ -104,6 +109,8 @@ def _ranking_writers(spark, args) -> list:
     if args.command == "hourly-stream":
         writers.append(hourly.hourly_stream(posts_stream, args.out, ranking_ckpt, args.top_n,
                                             args.batch_seconds, args.watermark_seconds))
+    elif args.command == "closed-hours-stream":
+        writers.append(closed_hour_top_stream(posts_stream, args.out, ranking_ckpt, args.watermark_seconds, args.top_n))
     else:
         slide = args.slide_seconds or args.trigger_seconds
         writers.append(sliding.sliding_stream(posts_stream, args.out, ranking_ckpt, args.top_n,
@@ -127,13 +134,15 @@ def main(argv=None) -> None:
         BATCH_QUERIES[args.query](spark, args.tables).write.mode("errorifexists").parquet(args.out)
         return
     from tagjoy.streaming import sources
+    from tagjoy.streaming.watermark import current_batch_watermark
     writers = _ingest_writers(spark, args) if args.command == "ingest-stream" else _ranking_writers(spark, args)
-    if args.available_now:
+    with current_batch_watermark(spark) if args.command == "closed-hours-stream" else nullcontext():
+        if args.available_now:
+            for writer in writers:
+                sources.run_to_completion(writer)
+            return
         for writer in writers:
-            sources.run_to_completion(writer)
-        return
-    for writer in writers:
-        writer.trigger(processingTime=f"{args.trigger_seconds} seconds").start()
+            writer.trigger(processingTime=f"{args.trigger_seconds} seconds").start()
     spark.streams.awaitAnyTermination()
 
 

@@ -19,11 +19,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def emoji_class(code_points=SMILE_EMOJI) -> str:
-    """A Java regex character class matching any of ``code_points``."""
-    return "[" + "".join(f"\\x{{{cp:X}}}" for cp in code_points) + "]"
-
-
 def has_text_smile(text) -> Column:
     """True when the text holds the literal ``:)``."""
     return _col(text).contains(TEXT_SMILE)
@@ -34,7 +29,8 @@ def count_text_smiles(text) -> Column:
 
     Equal to the number of pieces left by splitting at every ``:)``, minus one.
     """
-    return F.regexp_count(_col(text), F.lit(r":\)")).cast("long")
+    shorter = F.length(_col(text)) - F.length(F.replace(_col(text), F.lit(TEXT_SMILE), F.lit("")))
+    return F.floor(shorter / len(TEXT_SMILE)).cast("long")
 
 
 def count_emoji_smiles(text, code_points=SMILE_EMOJI) -> Column:
@@ -42,12 +38,13 @@ def count_emoji_smiles(text, code_points=SMILE_EMOJI) -> Column:
 
     Modifiers, joiners and variation selectors that follow an emoji add nothing.
     """
-    return F.regexp_count(_col(text), F.lit(emoji_class(code_points))).cast("long")
+    without = F.translate(_col(text), "".join(map(chr, code_points)), "")
+    return (F.length(_col(text)) - F.length(without)).cast("long")
 
 
 def count_code_point(text, code_point: int) -> Column:
     """Occurrences of one code point in the text."""
-    return F.regexp_count(_col(text), F.lit(f"\\x{{{code_point:X}}}")).cast("long")
+    return count_emoji_smiles(text, (code_point,))
 
 
 def code_point_name(code_point: int) -> str:

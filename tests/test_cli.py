@@ -38,6 +38,23 @@ def test_hourly_stream_over_raw_json_lines(spark, scratch):
     assert reasons == ["blank", "delete", "malformed"]
 
 
+def test_closed_hours_stream_ranks_an_hour_once_it_is_over(spark, scratch):
+    from tagjoy.streaming.watermark import read_closed_hours
+    landing = os.path.join(scratch, "landing")
+    # Made-up posts: two in one hour, and one three hours later that closes it.
+    made = [(1, "\U0001F600", "a", "2026-03-02T10:05:00Z"), (2, "\U0001F600 \U0001F642", "b", "2026-03-02T10:40:00Z"),
+            (3, "\U0001F600", "a", "2026-03-02T13:30:00Z")]
+    spark.createDataFrame([(i, at, text, "en", ([(tag, [0, 1])],), at) for i, text, tag, at in made],
+                          "status_id long, created_at string, text string, lang string, "
+                          "entities struct<hashtags: array<struct<text: string, indices: array<int>>>>, at string"
+                          ).selectExpr("*", "to_timestamp(at) AS arrival_ts").drop("at").write.parquet(landing)
+    out = os.path.join(scratch, "out")
+    cli.main(["closed-hours-stream", "--landing", landing, "--out", out, "--checkpoint", os.path.join(scratch, "ckpt"),
+              "--available-now"])
+    rows = read_closed_hours(spark, out).orderBy("rank").collect()
+    assert [(r.hour_ts.hour, r["rank"], r.hashtag, r.count_smiles) for r in rows] == [(10, 1, "b", 2), (10, 2, "a", 1)]
+
+
 def test_ingest_stream_lands_posts_and_quarantine(spark, scratch):
     import json
     landing = os.path.join(scratch, "landing")
