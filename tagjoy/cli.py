@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 from contextlib import nullcontext
 
-from tagjoy.plans import approx, audits, hourly, ingest, posts, sliding, watermark
+from tagjoy.plans import approx, audits, hourly, ingest, posts, sliding, trends, watermark
 
 BATCH_QUERIES = {
     "hourly_smile_ranking": hourly.hourly_smile_ranking,
@@ -45,6 +45,7 @@ BATCH_QUERIES = {
     "tag_volume_per_hour": audits.tag_volume_per_hour,
     "emoji_frequency": audits.emoji_frequency,
     "status_dedup": audits.status_dedup,
+    "rising_hashtags": trends.rising_hashtags,
     "approx_distinct_tags_per_hour": approx.approx_distinct_tags_per_hour,
     "approx_heavy_tags_per_window": approx.approx_heavy_tags_per_window,
     "approx_lag_quantiles": approx.approx_lag_quantiles,
