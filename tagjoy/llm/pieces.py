@@ -1,10 +1,13 @@
 """Encode texts with a SentencePiece vocabulary, and decode them again.
 
-A text becomes the sequence of pieces with the highest total weight.  The search
-goes through the text once.  It keeps the best path to each of the last few
-characters only, as many as the longest piece has, and gives out ids as soon as
-all of these paths agree on a boundary, so a text without a single blank needs no
-more memory for its search than a short one.
+Ids are those that the model's own encoder gives.  Vocabularies made by merging pairs
+apply their merges in order within each word, and each word is encoded once.
+
+With a unigram model a text becomes the sequence of pieces with the highest total
+weight.  The search goes through the text once.  It keeps the best path to each of
+the last few characters only, as many as the longest piece has, and gives out ids as
+soon as all of these paths agree on a boundary, so a text without a single blank needs
+no more memory for its search than a short one.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cached_property, partial
-from math import inf, log
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -32,25 +35,25 @@ def read_model(path: str | None = None) -> bytes:
 
 
 class Pieces:
-    """The vocabulary of a model, its rule for normalising texts, and the search for the best pieces.
+    """The vocabulary of a model, its rule for normalising texts, and the way to its pieces.
 
-    ``by_rank`` weighs a piece by its place in the vocabulary, with Zipf's law for
-    how often the n-th most frequent piece occurs.  Vocabularies made by merging
-    pairs need this, as they store ranks instead of probabilities; for unigram
-    models turn it off, and the stored log-probabilities count.
+    ``merges`` tells that the vocabulary was made by merging pairs, so its scores are the
+    order of the merges.  For unigram models turn it off, and the pieces with the highest
+    sum of stored log-probabilities are searched.
     """
 
     #: Runs of text remembered with their ids; beyond that the memory starts afresh.
     KNOWN = 400_000
 
-    def __init__(self, model: bytes, by_rank: bool = True):
+    def __init__(self, model: bytes, merges: bool = True):
+        self.merges = merges
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(self.model.get_piece_size())
         self.bytes = {int(self.model.id_to_piece(i)[3:5], 16): i for i in ids if self.model.is_byte(i)}
         plain = [i for i in ids if not (self.model.is_byte(i) or self.model.is_control(i)
                                         or self.model.is_unknown(i) or self.model.is_unused(i))]
         names = [self.model.id_to_piece(i).replace(BLANK, " ") for i in plain]
-        weights = [-log(rank + 10) if by_rank else self.model.get_score(i) for rank, i in enumerate(plain)]
+        weights = [self.model.get_score(i) for i in plain]
         self.plain = list(zip(names, plain, weights))
         spelled = dict(zip(plain, (name.encode() for name in names)))
         spelled.update((i, bytes([value])) for value, i in self.bytes.items())
@@ -98,13 +101,22 @@ class Pieces:
         """The ids, as 32-bit integers, of a run of text that no piece crosses."""
         found = self.known.get(run)
         if found is None:
-            found = np.array([i for part in self.search(run.decode()) for i in part], np.int32).tobytes()
+            text = run.decode()
+            ids = self._merged(text) if self.merges else [i for part in self.search(text) for i in part]
+            found = np.array(ids, np.int32).tobytes()
             if len(run) <= self.step:
                 if len(self.known) >= self.KNOWN:
                     self.known.clear()
                 self.known[run] = found
         return found
 
+    def _merged(self, run: str) -> list[int]:
+        """The ids after all merges."""
+        if not self.prefix:
+            return self.model.encode(run)
+        # The model puts the first blank back, unless nothing follows it.
+        return self.model.encode(run.removeprefix(" ")) or [self.model.piece_to_id(BLANK)]
+
     def search(self, run: str) -> Iterator[list[int]]:
         """Yield the ids of the best path, part by part, as soon as they are certain."""
         unknown, count = self.unknown, len(run)
@@ -167,18 +179,18 @@ class Pieces:
         return [text.removeprefix(" ") for text in texts] if self.prefix else texts
 
 
-def encode_texts(docs: DataFrame, model: bytes, by_rank: bool = True, id_column: str = "doc_id",
+def encode_texts(docs: DataFrame, model: bytes, merges: bool = True, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Return ``doc_id, ids`` for every row, with whole texts encoded; null and empty texts have no ids.
 
     The model has a fixed size and is sent to every task.
     """
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        partial(_encode, model, by_rank), "doc_id long, ids array<int>")
+        partial(_encode, model, merges), "doc_id long, ids array<int>")
 
 
-def _encode(model: bytes, by_rank: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = Pieces(model, by_rank)
+def _encode(model: bytes, merges: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = Pieces(model, merges)
     for batch in tx.slices(batches, "text"):
         ids, offsets = pieces.encode(batch.column("text").to_pylist())
         yield pa.RecordBatch.from_arrays(

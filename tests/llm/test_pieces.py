@@ -1,3 +1,4 @@
+import io
 import random
 
 import pytest
@@ -23,8 +24,29 @@ def test_round_trip_and_the_models_own_decoder(spark, model):
     assert decode_texts(nothing, model).first().text == ""
 
 
+def test_ids_are_the_models_own(model):
+    own = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = [t or "" for t in shared_passages()] + [
+        "der den das und the of and in", "  two  blanks ", " ", "a \n\n b\tc", "日本 " * 30 + "ö" * 500, "ation" * 2000, "😀👍🏽 x\u0000y"]
+    ids, offsets = Pieces(model).encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [own.encode(t) for t in texts]
+
+
+def test_unigram_ids_are_the_models_own():
+    # Made-up words to learn a small model from.
+    rng, file = random.Random(2), io.BytesIO()
+    texts = [" ".join("".join(rng.choice(["ka", "to", "mi", "ren", "s"]) for _ in range(rng.randint(1, 5))) for _ in range(20)) for _ in range(300)]
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(texts), model_writer=file, model_type="unigram", vocab_size=60, minloglevel=2)
+    own = sentencepiece.SentencePieceProcessor(model_proto=file.getvalue())
+    ids, offsets = Pieces(file.getvalue(), merges=False).encode(texts)
+    found = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
+    total = lambda pieces: sum(map(own.get_score, pieces))
+    assert [total(x) for x in found] == pytest.approx([total(own.encode(t)) for t in texts])
+
+
 def test_parts_join_to_the_heaviest_path(model):
-    pieces, rng = Pieces(model), random.Random(5)
+    pieces, rng = Pieces(model, merges=False), random.Random(5)
     weight = {}
 
     def walk(tree, name):
