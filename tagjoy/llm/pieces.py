@@ -143,9 +143,9 @@ class Pieces:
                 yield self._path(run[done:done + agreed], last, origin, agreed)
                 done += agreed
                 check += self.step
-                room = self.step + agreed
-                weights, last = weights[agreed:] + [-inf] * room, last[agreed:] + [-1] * room
-                origin = [x - agreed for x in origin[agreed:]] + [0] * room
+                # The lists still reach as far past the next check as the longest piece.
+                weights, last = weights[agreed:] + [-inf] * self.step, last[agreed:] + [-1] * self.step
+                origin = [x - agreed for x in origin[agreed:]] + [0] * self.step
         yield self._path(run[done:], last, origin, count - done)
 
     @staticmethod

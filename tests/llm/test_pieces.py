@@ -66,3 +66,17 @@ def test_parts_join_to_the_heaviest_path(model):
         parts = list(pieces.search(run))
         assert len(parts) > 5
         assert sum(gains[i] for part in parts for i in part) == pytest.approx(best[-1])
+
+
+def test_the_search_keeps_a_short_window(model):
+    sizes = []
+
+    class Watched(Pieces):
+        @staticmethod
+        def _agreed(weights, origin, first):
+            sizes.append(len(weights))
+            return Pieces._agreed(weights, origin, first)
+
+    pieces = Watched(model, merges=False)
+    assert sum(map(len, pieces.search("thexationq" * 2000))) > 0
+    assert len(sizes) > 100 and max(sizes) <= 2 * pieces.step + pieces.longest + 1
