@@ -105,8 +105,8 @@ def learn_ranking(measured: DataFrame, labels: DataFrame, sample: int = 40_000,
                   steps: int = 25, label_column: str = "quality") -> Ranking:
     """Learn from the ``features`` of documents labelled 1 (good) or 0 (poor) in ``labels (doc_id, ...)``.
 
-    At most about ``sample`` labelled documents are used, chosen by a hash of their id,
-    and ``pairs`` random pairs of them.  Without documents of both labels every score
+    The weights come from at most about ``sample`` labelled documents, chosen by a hash of
+    their id, and ``pairs`` random pairs of them; the level from all labelled documents.  Without documents of both labels every score
     is the same and counts as good.
     """
     known = labels.where(F.col(label_column).isin(0, 1)).select("doc_id", F.col(label_column).cast("int").alias("label"))
@@ -128,8 +128,12 @@ def learn_ranking(measured: DataFrame, labels: DataFrame, sample: int = 40_000,
         slope = apart.T @ (1 - chance) / pairs - 0.001 * ranking.weights
         bend = (apart * (chance * (1 - chance))[:, None]).T @ apart / pairs + 0.001 * np.eye(len(NAMES))
         ranking.weights = ranking.weights + np.linalg.solve(bend, slope)
-    ordered = np.sort(ranking.raw(table))
-    ranking.level = float(ordered[len(poor) - 1:len(poor) + 1].mean())
+    raw = F.pandas_udf(lambda rows: pd.Series(ranking.raw(np.stack(rows.to_numpy())) if len(rows) else [], dtype=float), "double")
+    count, n_poor = known.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
+    # The scores of the last document below the level and of the first above it.
+    places = [(n_poor - 0.5) / count, (n_poor + 0.5) / count]
+    around = known.select(raw("features").alias("raw")).agg(F.percentile_approx("raw", places, 1_000_000)).first()[0]
+    ranking.level = float(np.mean(around))
     return ranking
 
 

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from tagjoy.llm.quality import learn_ranking, measure, quality_score
 from tests.llm.corpus import ODD_TEXTS, frame
 
@@ -27,6 +29,16 @@ def test_held_out_texts(spark):
     assert all(0 <= s <= 1 for s in found)
 
 
+def test_the_level_covers_all_labelled_texts(spark):
+    rng = random.Random(5)
+    good, _ = texts(400, rng)
+    labels = [(i, int(rng.random() < 0.6)) for i in range(400)]
+    measured = measure(frame(spark, good)).checkpoint()
+    ranking = learn_ranking(measured, spark.createDataFrame(labels, "doc_id long, quality int"), sample=60)
+    below = sum(ranking.raw(np.array([r.features for r in measured.collect()])) < ranking.level)
+    assert below == sum(label == 0 for _, label in labels)
+
+
 def test_one_label_only_and_empty_tables(spark):
     labels = spark.createDataFrame([(0, 1), (1, None)], "doc_id long, quality int")
     ranking = learn_ranking(measure(frame(spark, ["a b", "c"])), labels)
