@@ -90,10 +90,12 @@ def _filters(ranks: np.ndarray, texts: pa.Array) -> list[str]:
         best = np.minimum(best[:-step], best[step:])
     winners = best[best >> 40 < NEVER] & (1 << 40) - 1
     starts = np.flatnonzero(np.bincount(winners, minlength=1) >= WINS) - WINDOW
-    short = np.flatnonzero((np.diff(offsets) > 0) & (np.diff(offsets) < WINDOW))
-    owner = np.concatenate([np.searchsorted(offsets, starts, "right") - 1, short])
-    features = tx.hash_spans(tx.BYTE_VALUES[data], np.concatenate([starts, offsets[short]]),
-                             np.concatenate([starts + WINDOW, offsets[short + 1]]))
+    owner = np.searchsorted(offsets, starts, "right") - 1
+    # Texts without such a window, as all shorter ones, are one feature as a whole.
+    whole = np.flatnonzero((np.diff(offsets) > 0) & (np.bincount(owner, minlength=len(texts)) == 0))
+    owner = np.concatenate([owner, whole])
+    features = tx.hash_spans(tx.BYTE_VALUES[data], np.concatenate([starts, offsets[whole]]),
+                             np.concatenate([starts + WINDOW, offsets[whole + 1]]))
     # A feature counts once in a text.
     order = np.lexsort((np.arange(len(owner)), features, owner))
     again = np.zeros(len(order), bool)
@@ -102,8 +104,7 @@ def _filters(ranks: np.ndarray, texts: pa.Array) -> list[str]:
     kept = kept[np.argsort(owner[kept], kind="stable")]
     owner, features = owner[kept], features[kept]
     counts = np.bincount(owner, minlength=len(texts))
-    # A text without features still has a filter, unless it is empty.
-    chain = np.maximum(-(-counts // FILTER_FEATURES), np.diff(offsets) > 0)
+    chain = -(-counts // FILTER_FEATURES)
     heads = np.append(0, np.cumsum(chain))
     place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     row = heads[owner] + place // FILTER_FEATURES
@@ -118,8 +119,8 @@ def add_fingerprints(docs: DataFrame, ranks: list[int], columns: dict[str, str])
     """Add the fingerprint of each text column: ``columns`` maps new names to text columns.
 
     Whole texts count, whatever their length.  Equal texts have equal fingerprints; a
-    text shorter than 64 bytes is one feature, and a null or empty one has an empty
-    fingerprint.  Text columns are dropped, all others stay.
+    text shorter than 64 bytes or without an improbable window is one feature, and a null
+    or empty one has an empty fingerprint.  Text columns are dropped, all others stay.
     """
     kept = docs.drop(*columns.values())
     schema = ", ".join([*(f"`{name}` {kind}" for name, kind in kept.dtypes), *(f"`{name}` string" for name in columns)])

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from tagjoy.llm.fingerprints import LEVELS, WINDOW, _filters, _levels, add_fingerprints, learn_ranks, likeness, likeness_of
+from tagjoy.llm.fingerprints import LEVELS, NEVER, WINDOW, _filters, _levels, add_fingerprints, learn_ranks, likeness, likeness_of
 from tests.llm.corpus import ODD_TEXTS, frame
 
 
@@ -48,6 +48,11 @@ def test_a_text_has_one_fingerprint_wherever_it_stands():
     assert together == [_filters(ranks, pa.array([t]))[0] for t in texts]
 
 
+def test_different_texts_of_few_bytes_are_not_alike():
+    one, same, other = _filters(np.arange(LEVELS + 1) + (np.arange(LEVELS + 1) < 150) * NEVER, pa.array(["-" * 900, "-" * 900, "=" * 900]))
+    assert likeness(one, same) == 1 and likeness(one, other) < 0.5
+
+
 def test_empty_table(spark):
     docs = frame(spark, []).drop("fingerprint")
     assert add_fingerprints(docs, learn_ranks(docs), {"fingerprint": "text"}).collect() == []
