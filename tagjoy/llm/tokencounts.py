@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,6 +23,10 @@ from tagjoy.llm import text as tx
 
 #: How the published byte-level vocabulary cuts a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space from this length on are found before the pattern above, whose look-ahead fails on very long ones.
+LONG = 100_000
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_SPACE = re.compile(rf"(?<!{_SPACE}){_SPACE}{{{LONG},}}+")
 RULES = ("first", "last", "most")
 
 
@@ -49,13 +54,30 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], rule: str = "first",
         "doc_id long, n_tokens long, sections array<struct<start: long, end: long, n_tokens: long>>")
 
 
+class Encoder:
+    """Encodes texts with a vocabulary, whatever the length of their white space."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.usual = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.space = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        tokens, done = [], 0
+        for run in _LONG_SPACE.finditer(text) if len(text) >= LONG else ():
+            # The last character of a run is cut off from it, unless the text ends there.
+            end = run.end() - (run.end() < len(text))
+            tokens += self.usual.encode_ordinary(text[done:run.start()]) + self.space.encode_ordinary(text[run.start():end])
+            done = end
+        return tokens + self.usual.encode_ordinary(text[done:])
+
+
 def _count(ranks: dict[bytes, int], rule: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoder = Encoder(ranks)
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = [len(piece) for piece in ranks]
     for batch in tx.slices(batches, "text"):
         data, offsets = tx.utf8(batch.column("text"))
-        tokens = [encoding.encode_ordinary(text or "") for text in batch.column("text").to_pylist()]
+        tokens = [encoder.encode(text or "") for text in batch.column("text").to_pylist()]
         counts = np.array([len(x) for x in tokens], np.int64)
         # Tokens cover every byte, so their ends follow from their sizes.
         ends = np.cumsum(sizes[np.concatenate([np.zeros(0, np.int64), *tokens]).astype(np.int64)])

@@ -3,7 +3,7 @@ import os
 import pytest
 import tiktoken
 
-from tagjoy.llm.tokencounts import SPLIT, count_tokens, read_ranks
+from tagjoy.llm.tokencounts import LONG, SPLIT, Encoder, count_tokens, read_ranks
 from tests.llm.corpus import frame, shared_passages
 
 
@@ -33,6 +33,15 @@ def test_same_as_placing_every_token(spark, rule):
     assert all(r.n_tokens == sum(s.n_tokens for s in r.sections) for r in rows)
 
 
+def test_long_white_space():
+    encoder = Encoder(read_ranks())
+    for space in (" " * LONG, "\n" * (LONG + 1), " \n\u3000" * LONG):
+        for text in (space, f"a{space}", f"{space}b", f"a {space}b  c{space}. {space}\x1c", f"a{space}\n1"):
+            assert encoder.encode(text) == encoder.usual.encode_ordinary(text)
+    tokens = encoder.encode("a" + " " * 1_500_000 + "b")
+    assert encoder.usual.decode(tokens) == "a" + " " * 1_500_000 + "b"
+
+
 def test_empty_table_and_unknown_rule(spark):
     assert count_tokens(frame(spark, []), read_ranks()).collect() == []
     with pytest.raises(ValueError):
