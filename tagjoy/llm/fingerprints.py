@@ -11,13 +11,13 @@ beyond what chance would give.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagjoy.llm import text as tx
@@ -32,6 +32,8 @@ WINS = 16
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 NEVER = 1 << 20
+#: Bytes of text looked at together.
+STRIP = 1 << 18
 
 _COUNTS = np.arange(1, WINDOW + 1, dtype=float)
 _TERMS = np.append(0, _COUNTS * np.log(_COUNTS))
@@ -74,28 +76,51 @@ def learn_ranks(docs: DataFrame, text_column: str = "text") -> list[int]:
 def _histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(LEVELS + 2, np.int64)
     for batch in tx.slices(batches, "text"):
-        total += np.bincount(_levels(*tx.utf8(batch.column("text"))) + 1, minlength=len(total))
+        data, offsets = tx.utf8(batch.column("text"))
+        for begin in range(0, len(data), STRIP):
+            end = min(len(data), begin + STRIP + WINDOW - 1)
+            inner = offsets[np.searchsorted(offsets, begin, "right"):np.searchsorted(offsets, end)]
+            levels = _levels(data[begin:end], np.unique(np.concatenate([[begin], inner, [end]])) - begin)
+            total += np.bincount(levels[:STRIP] + 1, minlength=len(total))
     yield pa.RecordBatch.from_pydict({"level": np.arange(LEVELS + 1, dtype=np.int32), "windows": total[1:]})
 
 
+def _selected(ranks: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows begin that win often enough, and a hash of each.
+
+    Works in strips that overlap by two windows, so that what it needs beside the
+    texts doesn't grow with them.
+    """
+    starts, hashes = [], []
+    for begin in range(0, len(data), STRIP):
+        low, high = max(0, begin - WINDOW), min(len(data), begin + STRIP + 2 * WINDOW)
+        strip = data[low:high]
+        inner = offsets[np.searchsorted(offsets, low, "right"):np.searchsorted(offsets, high)]
+        levels = _levels(strip, np.unique(np.concatenate([[low], inner, [high]])) - low)
+        # Padding keeps every stretch of windows within one text, wherever that stands in the batch.
+        rank = np.full(len(strip) + 2 * WINDOW, NEVER, np.int64)
+        rank[WINDOW:-WINDOW][levels >= 0] = ranks[levels[levels >= 0]]
+        best = rank << 40 | np.arange(len(rank))
+        for step in (1, 2, 4, 8, 16, 32):
+            best = np.minimum(best[:-step], best[step:])
+        winners = best[best >> 40 < NEVER] & (1 << 40) - 1
+        found = np.flatnonzero(np.bincount(winners, minlength=1) >= WINS) - WINDOW
+        found = found[(found >= begin - low) & (found < begin - low + STRIP)]
+        starts.append(found + low)
+        hashes.append(tx.hash_spans(tx.BYTE_VALUES[strip], found, found + WINDOW))
+    return np.concatenate([np.zeros(0, np.int64), *starts]), np.concatenate([np.zeros(0, np.uint64), *hashes])
+
+
 def _filters(ranks: np.ndarray, texts: pa.Array) -> list[str]:
     """The chained filters of each text in base 64."""
     data, offsets = tx.utf8(texts)
-    levels = _levels(data, offsets)
-    # Padding keeps every stretch of windows within one text, wherever that stands in the batch.
-    rank = np.full(len(data) + 2 * WINDOW, NEVER, np.int64)
-    rank[WINDOW:-WINDOW][levels >= 0] = ranks[levels[levels >= 0]]
-    best = rank << 40 | np.arange(len(rank))
-    for step in (1, 2, 4, 8, 16, 32):
-        best = np.minimum(best[:-step], best[step:])
-    winners = best[best >> 40 < NEVER] & (1 << 40) - 1
-    starts = np.flatnonzero(np.bincount(winners, minlength=1) >= WINS) - WINDOW
+    starts, features = _selected(ranks, data, offsets)
     owner = np.searchsorted(offsets, starts, "right") - 1
     # Texts without such a window, as all shorter ones, are one feature as a whole.
     whole = np.flatnonzero((np.diff(offsets) > 0) & (np.bincount(owner, minlength=len(texts)) == 0))
+    digests = [hashlib.blake2b(data[offsets[i]:offsets[i + 1]], digest_size=8).digest() for i in whole]
     owner = np.concatenate([owner, whole])
-    features = tx.hash_spans(tx.BYTE_VALUES[data], np.concatenate([starts, offsets[whole]]),
-                             np.concatenate([starts + WINDOW, offsets[whole + 1]]))
+    features = np.concatenate([features, np.frombuffer(b"".join(digests), np.uint64)])
     # A feature counts once in a text.
     order = np.lexsort((np.arange(len(owner)), features, owner))
     again = np.zeros(len(order), bool)
@@ -115,22 +140,32 @@ def _filters(ranks: np.ndarray, texts: pa.Array) -> list[str]:
     return [base64.b64encode(packed[a:b].tobytes()).decode() for a, b in zip(heads, heads[1:])]
 
 
-def add_fingerprints(docs: DataFrame, ranks: list[int], columns: dict[str, str]) -> DataFrame:
+def add_fingerprints(docs: DataFrame, ranks: list[int], columns: dict[str, str], keep_texts: bool = False,
+                     likenesses: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add the fingerprint of each text column: ``columns`` maps new names to text columns.
 
     Whole texts count, whatever their length.  Equal texts have equal fingerprints; a
     text shorter than 64 bytes or without an improbable window is one feature, and a null
-    or empty one has an empty fingerprint.  Text columns are dropped, all others stay.
+    or empty one has an empty fingerprint.  Text columns are dropped unless ``keep_texts``;
+    all others stay, but one that has the name of a new column is replaced.
+    ``likenesses`` adds how alike two fingerprint columns are, old or new ones.
     """
-    kept = docs.drop(*columns.values())
-    schema = ", ".join([*(f"`{name}` {kind}" for name, kind in kept.dtypes), *(f"`{name}` string" for name in columns)])
-    return docs.mapInArrow(partial(_add, np.array(ranks), kept.columns, columns), schema)
+    likenesses = likenesses or {}
+    kept = docs.drop(*columns, *likenesses, *(() if keep_texts else columns.values()))
+    schema = ", ".join([*(f"`{name}` {kind}" for name, kind in kept.dtypes),
+                        *(f"`{name}` string" for name in columns), *(f"`{name}` double" for name in likenesses)])
+    return docs.mapInArrow(partial(_add, np.array(ranks), kept.columns, columns, likenesses), schema)
 
 
-def _add(ranks: np.ndarray, kept: list[str], columns: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add(ranks: np.ndarray, kept: list[str], columns: dict[str, str], likenesses: dict[str, tuple[str, str]],
+         batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tx.slices(batches, next(iter(columns.values()))):
-        prints = [pa.array(_filters(ranks, batch.column(text)), pa.string()) for text in columns.values()]
-        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), *prints], names=[*kept, *columns])
+        prints = {name: _filters(ranks, batch.column(text)) for name, text in columns.items()}
+        of = lambda name: prints[name] if name in prints else batch.column(name).to_pylist()
+        alike = [pa.array(map(likeness, of(a), of(b)), pa.float64()) for a, b in likenesses.values()]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(name) for name in kept), *(pa.array(x, pa.string()) for x in prints.values()), *alike],
+            names=[*kept, *columns, *likenesses])
 
 
 def _read(prints: str | None) -> np.ndarray:
@@ -155,8 +190,3 @@ def likeness(one: str | None, other: str | None) -> float:
         chance = size * sizes / FILTER_BITS
         total += max(0.0, float(((common - chance) / np.maximum(np.maximum(size, sizes) - chance, 1)).max()))
     return min(1.0, total / len(b))
-
-
-def likeness_of(one: str, other: str) -> Column:
-    """``likeness`` of two fingerprint columns."""
-    return F.pandas_udf(lambda a, b: pd.Series([likeness(x, y) for x, y in zip(a, b)], dtype=float), "double")(one, other)

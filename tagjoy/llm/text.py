@@ -116,7 +116,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def _powers(base: int, count: int) -> np.ndarray:
     """base ** 0, 1, 2, ... modulo 2 ** 64; kept up to 4 million of them."""
-    if len(_POWERS.get(base, ())) < count:
+    if base not in _POWERS or len(_POWERS[base]) < count:
         powers = np.full(max(count, 1 << 16), base, np.uint64)
         powers[0] = 1
         np.multiply.accumulate(powers, out=powers)

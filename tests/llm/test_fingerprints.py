@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from tagjoy.llm.fingerprints import LEVELS, NEVER, WINDOW, _filters, _levels, add_fingerprints, learn_ranks, likeness, likeness_of
+from tagjoy.llm import fingerprints
+from tagjoy.llm.fingerprints import LEVELS, NEVER, WINDOW, _filters, _levels, add_fingerprints, learn_ranks, likeness
 from tests.llm.corpus import ODD_TEXTS, frame
 
 
@@ -36,8 +37,9 @@ def test_likeness_follows_the_shared_part(spark):
     assert 0.3 < likeness(prints[0], prints[2]) < 0.9
     assert likeness(prints[7], prints[8]) > 0.9
     assert likeness(prints[0], prints[3]) < 0.15 and likeness(prints[0], "") == 0
-    same = marked.select(likeness_of("fingerprint", "fingerprint").alias("x")).distinct().collect()
-    assert [r.x for r in same] == [1.0]
+    again = add_fingerprints(docs, learn_ranks(docs), {"a": "text", "chunk": "text"}, keep_texts=True, likenesses={"x": ("a", "chunk")})
+    assert again.columns == ["doc_id", "text", "a", "chunk", "x"]
+    assert [r.x for r in again.select("x").distinct().collect()] == [1.0]
 
 
 def test_a_text_has_one_fingerprint_wherever_it_stands():
@@ -48,6 +50,15 @@ def test_a_text_has_one_fingerprint_wherever_it_stands():
     assert together == [_filters(ranks, pa.array([t]))[0] for t in texts]
 
 
+def test_a_text_longer_than_a_strip_has_the_same_windows(monkeypatch):
+    rng = random.Random(5)
+    texts = pa.array([prose(rng, 30), prose(rng, 900), None, "-" * 500, prose(rng, 400)])
+    ranks = np.arange(LEVELS + 1)
+    whole = _filters(ranks, texts)
+    monkeypatch.setattr(fingerprints, "STRIP", 700)
+    assert _filters(ranks, texts) == whole
+
+
 def test_different_texts_of_few_bytes_are_not_alike():
     one, same, other = _filters(np.arange(LEVELS + 1) + (np.arange(LEVELS + 1) < 150) * NEVER, pa.array(["-" * 900, "-" * 900, "=" * 900]))
     assert likeness(one, same) == 1 and likeness(one, other) < 0.5
