@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagjoy.llm import contamination, languages, passages, personal, pieces, quality, simhash, tokencounts, urlrules
+from tagjoy.llm import contamination, languages, mixing, passages, personal, pieces, quality, simhash, tokencounts, urlrules
 from tagjoy.session import new_run_dir
 from tagjoy.sources.tables import read_table
 
@@ -87,3 +87,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(strict).cast("binary"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that favours some sources and repeats none more than twice."""
+    laid = mixing.lay_out(read_table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+    return mixing.words_taken(laid, mixing.mix(laid)).select("doc_id", "size", "source_size", "target", "taken")
