@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagjoy.llm import contamination, languages, mixing, passages, personal, pieces, quality, simhash, tokencounts, urlrules
+from tagjoy.llm import collocations, contamination, languages, mixing, passages, personal, pieces, quality, simhash, tokencounts, urlrules
 from tagjoy.session import new_run_dir
 from tagjoy.sources.tables import read_table
 
@@ -93,3 +93,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that favours some sources and repeats none more than twice."""
     laid = mixing.lay_out(read_table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5, most=2)
     return mixing.words_taken(laid, mixing.mix(laid)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def phrases_of_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"), longest=3, least=10, top=2000)
