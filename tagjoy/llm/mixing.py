@@ -20,7 +20,7 @@ from tagjoy.operators.ranking import global_rank, number_within_group
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that one task adds up one after another.
-CELL = 50_000
+CELL = 5_000
 #: A source's target in whole words.
 WANTED = "cast(round(target) AS bigint)"
 
