@@ -1,9 +1,8 @@
 """Phrases whose words occur together more often than chance, counted with tries of word sequences.
 
 1. Every text yields keys of its words and phrases.  Their totals, added up in pages of
-   keys, rule out what is too rare.  Phrases that share a key add up, so a key may pass
-   wrongly but no frequent phrase is lost; nor is any part of one, being as frequent.
-2. The texts spell out the phrases behind the keys that pass.
+   keys, rule out what is too rare; no part of a frequent phrase is, being as frequent.
+2. For each key that passes, a task that has it in its texts spells out the phrase.
 3. These make a double-array trie, which is broadcast.  In each slice of text all
    positions step through it at once, word by word, and the states reached are counted.
    Sums over all slices are the exact counts.
@@ -22,6 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,42 +78,47 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
         yield Slice(data, words, tx.mixed(tx.hash_words(data, words) ^ salt[owner]), goes_on, owner, batch.column("lang"))
 
 
-def _page_keys(keys: np.ndarray, pages: int) -> np.ndarray:
-    """The page of each key above 32 of its bits."""
-    return (keys >> np.uint64(32)) % np.uint64(pages) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
-
-
-def _sift(longest: int, pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sift(longest: int, least: int, pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of each slice by page, and how often each occurs; beyond ``least`` that doesn't matter."""
+    task = TaskContext.get().partitionId()
     for part in _slices(batches):
-        keys, counts = np.unique(np.concatenate([_page_keys(k, pages) for _, k in part.keys(longest)]), return_counts=True)
-        cuts = np.searchsorted(keys, np.arange(pages + 1, dtype=np.uint64) << np.uint64(32))
+        keys, counts = np.unique(np.concatenate([k for _, k in part.keys(longest)]), return_counts=True)
+        cuts = np.searchsorted(keys, np.arange(1, pages, dtype=np.uint64) * np.uint64(2**64 // pages)).tolist()
+        cuts = [0, *cuts, len(keys)]
         full = [p for p in range(pages) if cuts[p] < cuts[p + 1]]
         column = lambda values: pa.array([values[cuts[p]:cuts[p + 1]].tobytes() for p in full], pa.binary())
-        yield pa.RecordBatch.from_pydict({"page": pa.array(full, pa.int64()), "keys": column(keys.astype(np.uint32)),
-                                          "counts": column(counts.astype(np.uint32))})
+        yield pa.RecordBatch.from_pydict({
+            "page": pa.array(full, pa.int64()), "task": pa.array([task] * len(full), pa.int32()), "keys": column(keys),
+            "counts": column(np.minimum(counts, least).astype(np.min_scalar_type(least)))})
 
 
 def _passing(least: int, page: pa.Table) -> pa.Table:
-    join = lambda name: np.frombuffer(b"".join(page.column(name).to_pylist()), np.uint32)
-    keys, counts = join("keys"), join("counts")
+    """The keys that may be frequent enough, and one task that knows each."""
+    keys = np.frombuffer(b"".join(page.column("keys").to_pylist()), np.uint64)
+    counts = np.frombuffer(b"".join(page.column("counts").to_pylist()), np.min_scalar_type(least))
+    tasks = np.repeat(page.column("task").to_numpy(), pc.binary_length(page.column("keys")).to_numpy() // 8)
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
+    keys, counts, tasks = keys[order], counts[order], tasks[order]
     heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    passing = keys[heads][np.add.reduceat(counts, heads, dtype=np.int64) >= least]
-    return pa.table({"page": page.column("page")[:1], "passing": pa.array([len(passing)], pa.int64()), "keys": pa.array([passing.tobytes()], pa.binary())})
+    passing = np.add.reduceat(counts, heads, dtype=np.int64) >= least
+    binary = lambda values: pa.array([values[heads][passing].tobytes()], pa.binary())
+    return pa.table({"page": page.column("page")[:1], "passing": pa.array([int(passing.sum())]), "keys": binary(keys), "tasks": binary(tasks)})
 
 
-def _spell(longest: int, pages: int, passing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    passing, known = passing.value, np.zeros(0, np.uint64)
+def _spell(longest: int, passing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases behind the keys that are this task's to spell; without tasks, those that are in its texts."""
+    keys, tasks = passing.value
+    left = keys if tasks is None else keys[tasks == TaskContext.get().partitionId()]
     for part in _slices(batches):
-        for size, (at, keys) in enumerate(part.keys(longest), 1):
-            wanted = _page_keys(keys, pages)
-            spot = np.minimum(np.searchsorted(passing, wanted), len(passing) - 1)
-            hit = passing[spot] == wanted
-            new, first = np.unique(keys[hit], return_index=True)
-            fresh = ~np.isin(new, known, assume_unique=True)
-            known = np.union1d(known, new[fresh])
-            at = at[hit][first[fresh]]
+        # Most keys are told by 20 of their bits not to be wanted.
+        wanted = np.zeros(1 << 20, bool)
+        wanted[left & np.uint64(0xFFFFF)] = True
+        for size, (at, found) in enumerate(part.keys(longest), 1):
+            maybe = wanted[found & np.uint64(0xFFFFF)]
+            fresh, first = np.unique(found[maybe], return_index=True)
+            hit = np.isin(fresh, left, assume_unique=True)
+            fresh, at = fresh[hit], at[maybe][first[hit]]
+            left = np.setdiff1d(left, fresh, assume_unique=True)
             each = (at[:, None] + np.arange(size)).ravel()
             # Words are taken with the byte behind them, which becomes a blank, but for the last of a phrase.
             sizes = (part.words.ends - part.words.starts)[each] + (np.arange(len(each)) % size != size - 1)
@@ -122,9 +127,8 @@ def _spell(longest: int, pages: int, passing, batches: Iterator[pa.RecordBatch])
             letters[np.delete(ends, np.s_[size - 1::size]) - 1] = 0x20
             hashes = pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * size, pa.array(part.hashes[each].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(new[fresh].view(np.int64)), part.langs.take(pa.array(part.owner[at])),
-                 tx.as_text(letters, np.append(0, ends[size - 1::size])).cast(pa.string()),
-                 hashes],
+                [pa.array(fresh.view(np.int64)), part.langs.take(pa.array(part.owner[at])),
+                 tx.as_text(letters, np.append(0, ends[size - 1::size])).cast(pa.string()), hashes],
                 names=["key", "lang", "phrase", "hashes"])
 
 
@@ -137,7 +141,6 @@ class Trie:
         self.symbols = np.unique(hashes)
         self.digits = max(1, -(-int(len(self.symbols)).bit_length() // DIGIT))
         self.base, self.check = np.zeros(1 << DIGIT, np.int32), np.full(1 << DIGIT, -2, np.int32)
-        self._low = 0
         state = np.zeros(len(sizes), np.int64)
         for word in range(sizes.max()):
             alive = np.flatnonzero(sizes > word)
@@ -163,20 +166,22 @@ class Trie:
         heads = np.flatnonzero(np.append(True, parents[1:] != parents[:-1]))
         counts = np.diff(np.append(heads, len(parents)))
         places = np.zeros(len(parents), np.int64)
+        at, rank = 0, None
         for group in np.argsort(-counts, kind="stable")[:np.count_nonzero(counts > 1)].tolist():
-            some = slice(heads[group], heads[group] + counts[group])
-            wanted, at = digits[some] - digits[heads[group]], self._low
+            head, count = int(heads[group]), int(counts[group])
+            if count.bit_length() != rank:  # Families of half the size may fit where larger ones didn't.
+                at, rank = 0, count.bit_length()
+            wanted = digits[head:head + count] - digits[head]
             while True:
                 self._grow(at + (3 << DIGIT))
-                free = np.flatnonzero(self.check[at:at + (1 << DIGIT)] == -1)[:128] + at
-                fits = np.flatnonzero((self.check[free[:, None] + wanted] == -1).all(axis=1))
+                free = (self.check[at:at + 256] == -1).nonzero()[0][:48] + at
+                fits = (self.check[free[:, None] + wanted] == -1).all(axis=1).nonzero()[0]
                 if len(fits):
                     break
-                at += 1 << DIGIT - 2
-                if len(free) < 32:  # Nearly full; what is left is for single children.
-                    self._low = max(self._low, at)
-            places[some] = free[fits[0]] + wanted
-            self.check[places[some]] = parents[some]
+                at += 256
+            at = int(free[fits[0]])
+            places[head:head + count] = at + wanted
+            self.check[places[head:head + count]] = parents[head]
         single = heads[counts == 1]
         free = np.flatnonzero(self.check[:len(self.check) - (1 << DIGIT)] == -1)
         if len(free) < len(single):
@@ -223,11 +228,11 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     pages = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PAGE + 8
-    sifted = docs.mapInArrow(partial(_sift, longest, pages), "page long, keys binary, counts binary")
-    passed = sifted.groupBy("page").applyInArrow(lambda page: _passing(least, page), "page long, passing long, keys binary").checkpoint()
+    sifted = docs.mapInArrow(partial(_sift, longest, least, pages), "page long, task int, keys binary, counts binary")
+    passed = sifted.groupBy("page").applyInArrow(lambda page: _passing(least, page), "page long, passing long, keys binary, tasks binary").checkpoint()
     found = docs.sparkSession.createDataFrame([], "lang string, phrase string, count long")
     for low, high in _rounds(sorted(map(tuple, passed.select("page", "passing").collect()))):
-        found = found.unionByName(_counted(docs, passed.where(F.col("page").between(low, high)), longest, pages)
+        found = found.unionByName(_counted(docs, passed.where(F.col("page").between(low, high)), longest)
                                   .where(F.col("count") >= least).checkpoint())
     return found
 
@@ -245,12 +250,17 @@ def _rounds(pages: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
         yield low, last
 
 
-def _counted(docs: DataFrame, passed: DataFrame, longest: int, pages: int) -> DataFrame:
+def _counted(docs: DataFrame, passed: DataFrame, longest: int) -> DataFrame:
     """The phrases behind some pages of keys, with their exact counts."""
     context = docs.sparkSession.sparkContext
-    keys = [np.uint64(r.page) << np.uint64(32) | np.frombuffer(r.keys, np.uint32).astype(np.uint64) for r in passed.select("page", "keys").collect()]
-    spell = partial(_spell, longest, pages, context.broadcast(np.sort(np.concatenate(keys))))
-    phrases = docs.mapInArrow(spell, "key long, lang string, phrase string, hashes array<long>").dropDuplicates(["key"]).checkpoint()
+    rows = passed.orderBy("page").select("keys", "tasks").toArrow()
+    keys, tasks = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in (("keys", np.uint64), ("tasks", np.int32)))
+    spelled = lambda *wanted: docs.mapInArrow(
+        partial(_spell, longest, context.broadcast(wanted)), "key long, lang string, phrase string, hashes array<long>").dropDuplicates(["key"]).checkpoint()
+    phrases = spelled(keys, tasks)
+    if phrases.count() < len(keys):  # The texts are dealt to tasks in another way than before, so every task looks for the rest.
+        known = phrases.select("key").toArrow().column("key").to_numpy().view(np.uint64)
+        phrases = phrases.unionByName(spelled(np.setdiff1d(keys, known), None))
     table = phrases.select("key", "hashes").toArrow()
     words = table.column("hashes").combine_chunks()
     trie = context.broadcast(Trie(words.flatten().to_numpy().view(np.uint64), pc.list_value_length(words).to_numpy(),

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tagjoy.llm import collocations as co
 
@@ -52,6 +53,9 @@ def test_equals_counting_every_phrase(spark, monkeypatch):
     for longest, least, top in ((3, 10, 60), (4, 5, 2000)):
         found = sorted(map(tuple, co.collocations(docs, longest, least, top).collect()))
         assert found == brute_force(rows, longest, least, top, 50)
+    # So it is when tasks have other texts on each reading.
+    shuffled = docs.withColumn("at", F.rand()).repartition(7, "at").drop("at")
+    assert sorted(map(tuple, co.collocations(shuffled, longest, least, top).collect())) == found
     # Several tries, each for a part of the phrases, give the same.
     monkeypatch.setattr(co, "TRIE_KEYS", 300)
     assert sorted(map(tuple, co.collocations(docs, longest, least, top).collect())) == found
