@@ -34,8 +34,8 @@ WORD = r"[^\x20\x09-\x0D.,;:!?]+"
 #: Keys that one trie is made for; each takes about 40 bytes in a task.
 TRIE_KEYS = 1 << 21
 #: Bytes of text whose keys are added up in one page.
-PAGE = 16 << 20
-SLICE = 4 << 20
+PAGE = 4 << 20
+SLICE = 2 << 20
 #: A word is so many bits at a time on its way through the trie, which keeps the trie dense.
 DIGIT = 10
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
