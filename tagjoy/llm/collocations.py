@@ -35,7 +35,7 @@ WORD = r"[^\x20\x09-\x0D.,;:!?]+"
 TRIE_KEYS = 1 << 21
 #: Bytes of text whose keys are added up in one page.
 PAGE = 4 << 20
-SLICE = 2 << 20
+SLICE = 1 << 20
 #: A word is so many bits at a time on its way through the trie, which keeps the trie dense.
 DIGIT = 10
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -232,8 +232,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     passed = sifted.groupBy("page").applyInArrow(lambda page: _passing(least, page), "page long, passing long, keys binary, tasks binary").checkpoint()
     found = docs.sparkSession.createDataFrame([], "lang string, phrase string, count long")
     for low, high in _rounds(sorted(map(tuple, passed.select("page", "passing").collect()))):
-        found = found.unionByName(_counted(docs, passed.where(F.col("page").between(low, high)), longest)
-                                  .where(F.col("count") >= least).checkpoint())
+        found = found.unionByName(_counted(docs, passed.where(F.col("page").between(low, high)), longest, least))
     return found
 
 
@@ -250,13 +249,19 @@ def _rounds(pages: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
         yield low, last
 
 
-def _counted(docs: DataFrame, passed: DataFrame, longest: int) -> DataFrame:
+def _counted(docs: DataFrame, passed: DataFrame, longest: int, least: int) -> DataFrame:
     """The phrases behind some pages of keys, with their exact counts."""
     context = docs.sparkSession.sparkContext
     rows = passed.orderBy("page").select("keys", "tasks").toArrow()
     keys, tasks = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in (("keys", np.uint64), ("tasks", np.int32)))
-    spelled = lambda *wanted: docs.mapInArrow(
-        partial(_spell, longest, context.broadcast(wanted)), "key long, lang string, phrase string, hashes array<long>").dropDuplicates(["key"]).checkpoint()
+
+    def spelled(*wanted) -> DataFrame:
+        shared = context.broadcast(wanted)
+        rows = docs.mapInArrow(partial(_spell, longest, shared), "key long, lang string, phrase string, hashes array<long>")
+        found = rows.dropDuplicates(["key"]).checkpoint()
+        shared.destroy()
+        return found
+
     phrases = spelled(keys, tasks)
     if phrases.count() < len(keys):  # The texts are dealt to tasks in another way than before, so every task looks for the rest.
         known = phrases.select("key").toArrow().column("key").to_numpy().view(np.uint64)
@@ -266,7 +271,9 @@ def _counted(docs: DataFrame, passed: DataFrame, longest: int) -> DataFrame:
     trie = context.broadcast(Trie(words.flatten().to_numpy().view(np.uint64), pc.list_value_length(words).to_numpy(),
                                   table.column("key").to_numpy().view(np.uint64)))
     counts = docs.mapInArrow(partial(_count, longest, trie), "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-    return phrases.join(counts, "key").select("lang", "phrase", "count")
+    exact = phrases.join(counts, "key").select("lang", "phrase", "count").where(F.col("count") >= least).checkpoint()
+    trie.destroy()
+    return exact
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000, inside: int = 50) -> DataFrame:
