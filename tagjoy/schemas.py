@@ -43,6 +43,13 @@ STATUS_LINE = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# When each delivery of a status reached a collector and then the landing folder.
+LANDING = T.StructType([
+    T.StructField("status_id", T.LongType()),
+    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
 # The fields of a stream message that the jobs read.  ``id`` must be a JSON
 # integer; a string or fractional id fails to parse and leaves it null.
 JSON_STATUS = T.StructType([

@@ -40,6 +40,14 @@ def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
             .load(landing))
 
 
+def read_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 8) -> DataFrame:
+    """Landing records of statuses, as Parquet files of ``(status_id, arrival_ts, landed_at)``."""
+    return (spark.readStream.format("parquet").schema(schemas.LANDING)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("latestFirst", "false")
+            .load(landing))
+
+
 def read_raw_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Raw stream messages as landed: JSON-lines text files under ``landing``.
 
