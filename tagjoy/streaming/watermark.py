@@ -61,8 +61,8 @@ def score_updates_stream(posts_stream: DataFrame, out_dir: str, checkpoint: str,
                          delay_seconds: int = plan.DELAY_SECONDS):
     """Writer that records every batch's changed keys under ``out_dir/updates``."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            files.write_batch_table(batch, f"{out_dir}/updates", batch_id)
+        # Written without a look at it first, which would run the stateful plan twice.
+        files.write_batch_table(batch, f"{out_dir}/updates", batch_id)
     files.create_batch_table(posts_stream.sparkSession, UPDATES, f"{out_dir}/updates")
     return (hourly_first_scores(posts_stream, delay_seconds).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(each))
@@ -80,8 +80,7 @@ def closed_hour_top_stream(posts_stream: DataFrame, out_dir: str, checkpoint: st
                            delay_seconds: int = plan.DELAY_SECONDS, n: int = plan.TOP_N):
     """Writer that ranks each creation hour once, when the watermark closes it."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            files.write_batch_table(plan.rank_hours(batch, n), f"{out_dir}/closed", batch_id)
+        files.write_batch_table(plan.rank_hours(batch, n), f"{out_dir}/closed", batch_id)
     files.create_batch_table(posts_stream.sparkSession, CLOSED, f"{out_dir}/closed")
     return (hourly_first_scores(posts_stream, delay_seconds).writeStream.outputMode("append")
             .option("checkpointLocation", checkpoint).foreachBatch(each))
