@@ -89,18 +89,17 @@ def write_batch_table(df: DataFrame, folder: str, batch_id) -> None:
 
 
 def write_window_reports(report: DataFrame, folder: str) -> None:
-    """Write every window's report lines, best first, partitioned by UTC day.
+    """Write one report per window: a file of its lines, best first, under ``day=<UTC day>/window=<HHmmss>``.
 
     ``report`` holds ``window_end``, ``rank`` and ``line``.  Each written line
-    is ``<window end yyyy-MM-dd HH:mm:ss> | <line>``; within a day's files the
-    lines run window by window, each window best first.  One folder per day
-    rather than per window keeps the file count bounded by the time span at
-    day granularity; a day holds at most ``144 windows x n`` report lines.
+    is ``<window end yyyy-MM-dd HH:mm:ss> | <line>``.  A window's few lines meet in one
+    task; windows without lines have no report.
     """
-    (report.select(time.utc_date("window_end").alias("day"), "window_end", "rank",
-                   F.concat(time.utc_seconds_text("window_end"), F.lit(" | "), F.col("line")).alias("value"))
-     .repartition("day").sortWithinPartitions("day", "window_end", "rank")
-     .select("day", "value").write.mode("overwrite").partitionBy("day").text(folder))
+    stamp = time.utc_seconds_text("window_end")
+    (report.select(time.utc_date("window_end").alias("day"), F.translate(F.right(stamp, F.lit(8)), ":", "").alias("window"),
+                   "rank", F.concat(stamp, F.lit(" | "), F.col("line")).alias("value"))
+     .repartition("day", "window").sortWithinPartitions("day", "window", "rank")
+     .select("day", "window", "value").write.mode("overwrite").partitionBy("day", "window").text(folder))
 
 
 def read_window_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,14 +39,14 @@ def test_empty_batch_writes_nothing(spark, scratch):
 
 def test_window_reports_are_written_best_first(spark, scratch):
     import glob
+    import os
     t1, t2 = dt.datetime(2026, 3, 2, 1, tzinfo=UTC), dt.datetime(2026, 3, 2, 1, 10, tzinfo=UTC)
     rows = [(t2, 1, "2026-03-02 01, c, 2"), (t1, 2, "2026-03-02 00, b, 1"), (t1, 1, "2026-03-02 00, a, 3")]
     df = spark.createDataFrame(rows, "window_end timestamp, rank int, line string").repartition(3)
     folder = f"{scratch}/reports"
     files.write_window_reports(df, folder)
-    written = [line for path in sorted(glob.glob(f"{folder}/day=2026-03-02/part-*"))
-               for line in open(path).read().splitlines()]
-    assert written == ["2026-03-02 01:00:00 | 2026-03-02 00, a, 3", "2026-03-02 01:00:00 | 2026-03-02 00, b, 1",
-                       "2026-03-02 01:10:00 | 2026-03-02 01, c, 2"]
+    reports = {os.path.basename(os.path.dirname(path)): open(path).read().splitlines() for path in glob.glob(f"{folder}/day=2026-03-02/*/part-*")}
+    assert reports == {"window=010000": ["2026-03-02 01:00:00 | 2026-03-02 00, a, 3", "2026-03-02 01:00:00 | 2026-03-02 00, b, 1"],
+                       "window=011000": ["2026-03-02 01:10:00 | 2026-03-02 01, c, 2"]}
     back = sorted((r.window_end.replace(tzinfo=UTC), r.line) for r in files.read_window_reports(spark, folder).collect())
     assert back == sorted((r[0], r[2]) for r in rows)
