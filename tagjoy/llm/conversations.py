@@ -226,7 +226,11 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repair_report(turns: DataFrame) -> DataFrame:
-    """One row per conversation that has turns: its faults, its cheapest repair and a digest of the result."""
+    """One row per conversation that has turns: its faults, its cheapest repair and a digest of the result.
+
+    A null role or text counts as empty, and turns without a conv_id make one conversation.
+    Of equal rows all but the first are duplicates.  Other columns are ignored.
+    """
     turns = turns.select("conv_id", "turn", "role", "text")
     marked = mark_turns(turns).checkpoint()
     plans = plan_repairs(marked).checkpoint()
