@@ -116,7 +116,9 @@ def tag_session_stream(statuses: DataFrame, out_dir: str, checkpoint: str, gap_s
 
 def read_sessions(spark: SparkSession, out_dir: str, with_open: bool = False) -> DataFrame:
     """The sessions reported so far; ``with_open`` adds those that are still open, as they stand."""
-    ended = spark.read.schema(SESSIONS).parquet(f"{out_dir}/sessions").drop("batch")
+    # A batch writes its open sessions last.  Without them it did not finish, and its report doesn't count.
+    finished = spark.read.schema(f"{OPEN}, batch long").parquet(f"{out_dir}/open").where("hashtag IS NULL").select("batch")
+    ended = spark.read.schema(f"{SESSIONS}, batch long").parquet(f"{out_dir}/sessions").join(finished, "batch", "left_semi").drop("batch")
     if not with_open:
         return ended
     last, still_open = _open_sessions(spark, out_dir)
