@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 from contextlib import nullcontext
 
-from tagjoy.plans import approx, audits, hourly, ingest, posts, sliding, trends, watermark
+from tagjoy.plans import approx, audience, audits, hourly, influence, ingest, posts, reach, sliding, trends, watermark
 
 BATCH_QUERIES = {
     "hourly_smile_ranking": hourly.hourly_smile_ranking,
@@ -46,6 +46,9 @@ BATCH_QUERIES = {
     "emoji_frequency": audits.emoji_frequency,
     "status_dedup": audits.status_dedup,
     "rising_hashtags": trends.rising_hashtags,
+    "track_term_reach": reach.track_term_reach,
+    "tag_audience_by_range": audience.tag_audience_by_range,
+    "author_influence": influence.author_influence,
     "approx_distinct_tags_per_hour": approx.approx_distinct_tags_per_hour,
     "approx_heavy_tags_per_window": approx.approx_heavy_tags_per_window,
     "approx_lag_quantiles": approx.approx_lag_quantiles,
@@ -78,6 +81,8 @@ def parser() -> argparse.ArgumentParser:
     sub.choices["sliding-stream"].add_argument("--window-seconds", type=int, default=600)
     sub.choices["sliding-stream"].add_argument("--slide-seconds", type=int, default=None,
                                                help="defaults to the trigger interval")
+    sub.choices["sliding-stream"].add_argument("--close-when-idle", action="store_true",
+                                               help="report the last windows when no more posts come")
     i = sub.add_parser("ingest-stream", help="land raw JSON-lines files as typed posts and a quarantine")
     i.add_argument("--landing", required=True)
     i.add_argument("--out", required=True)
@@ -97,6 +102,7 @@ def parser() -> argparse.ArgumentParser:
 def _ranking_writers(spark, args) -> list:
     """Writers of a ranking job (and the quarantine, for raw lines)."""
     from tagjoy.streaming import hourly, sliding, sources
+    from tagjoy.streaming.idle import idle_sliding_stream
     from tagjoy.streaming.watermark import closed_hour_top_stream
     writers = []
     if args.format == "lines":
@@ -114,8 +120,9 @@ def _ranking_writers(spark, args) -> list:
         writers.append(closed_hour_top_stream(posts_stream, args.out, ranking_ckpt, args.watermark_seconds, args.top_n))
     else:
         slide = args.slide_seconds or args.trigger_seconds
-        writers.append(sliding.sliding_stream(posts_stream, args.out, ranking_ckpt, args.top_n,
-                                              args.window_seconds, slide, args.watermark_seconds))
+        job = idle_sliding_stream if args.close_when_idle else sliding.sliding_stream
+        writers.append(job(posts_stream, args.out, ranking_ckpt, args.top_n,
+                           args.window_seconds, slide, args.watermark_seconds))
     return writers
 
 

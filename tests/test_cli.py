@@ -55,6 +55,16 @@ def test_closed_hours_stream_ranks_an_hour_once_it_is_over(spark, scratch):
     assert [(r.hour_ts.hour, r["rank"], r.hashtag, r.count_smiles) for r in rows] == [(10, 1, "b", 2), (10, 2, "a", 1)]
 
 
+def test_sliding_stream_that_closes_when_idle(spark, scratch):
+    from tagjoy.streaming.sliding import read_results
+    from tests.test_streaming import made_up_statuses
+    made_up_statuses(spark, 100).write.parquet(os.path.join(scratch, "landing"))
+    out = os.path.join(scratch, "out")
+    cli.main(["sliding-stream", "--landing", os.path.join(scratch, "landing"), "--out", out, "--checkpoint",
+              os.path.join(scratch, "ckpt"), "--close-when-idle", "--available-now"])
+    assert not read_results(spark, out).isEmpty()
+
+
 def test_ingest_stream_lands_posts_and_quarantine(spark, scratch):
     import json
     landing = os.path.join(scratch, "landing")
