@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pytest
+
 from tagjoy import schemas
 from tagjoy.plans import audience, reach
 
@@ -28,7 +30,9 @@ def tags_of(row):
     return [tag for tag, _ in (row[4][0] or [])] if row[4] else []
 
 
-def test_reach_equals_trying_every_term(spark):
+@pytest.mark.parametrize("broadcast_bytes", [reach.BROADCAST_BYTES, 0])
+def test_reach_equals_trying_every_term(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(reach, "BROADCAST_BYTES", broadcast_bytes)
     rows, statuses = made_up_statuses(spark)
     tagged, expected = defaultdict(set), {}
     for row in rows:
