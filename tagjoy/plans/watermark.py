@@ -50,10 +50,23 @@ def with_watermark(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,
         "straggler", F.coalesce(hour_end_us <= F.col("watermark_us"), F.lit(False)))
 
 
-def straggler_batches(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,
-                      delay_seconds: int = DELAY_SECONDS) -> DataFrame:
-    """The arrival batches in which at least one row is dropped."""
-    return with_watermark(rows, batch_seconds, delay_seconds).where("straggler").select("batch").distinct()
+def deciding_batches(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,
+                     delay_seconds: int = DELAY_SECONDS) -> list[int]:
+    """The arrival batches at which a stream must have moved its watermark on, in order.
+
+    Batches from one of these up to the next may be taken together: the watermark that holds
+    at the first of them already drops every straggler of the others.  As only whole hours
+    close, there are no more of them than hours; one row per batch with stragglers is looked at.
+    """
+    late = with_watermark(rows, batch_seconds, delay_seconds).where("straggler").groupBy("batch").agg(
+        F.max("watermark_us").alias("watermark_us"),
+        F.max(epoch_micros("hour_ts") + F.lit(3600 * MICROS_PER_SECOND)).alias("last_end_us"))
+    found, reached = [], None
+    for row in sorted(late.collect()):
+        if reached is None or row.last_end_us > reached:
+            found.append(row.batch)
+            reached = row.watermark_us
+    return found
 
 
 def watermarked_first_scores(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,
