@@ -46,6 +46,17 @@ def test_reach_equals_trying_every_term(spark, monkeypatch, broadcast_bytes):
     assert reach.term_reach(statuses.limit(0)).collect() == []
 
 
+def test_terms_that_begin_alike_or_span_words(spark):
+    terms = ["ab" * n + end for n in range(1, 12) for end in ("", "a", "c")] + ["b a", "a", " ", "b\u00a0a", "abab abab"]
+    texts = ["ab" * n + gap + "abab" * n for n in range(7) for gap in ("", " ", "c", "\u00a0")] * 2
+    index = reach.index_of(terms)
+    assert all(reach.terms_within(text, index, frozenset(index)) == {t for t in terms if t in text} for text in texts)
+    found = reach.matching_posts(spark.createDataFrame([(i, [text, "b a"]) for i, text in enumerate(texts)], "id long, texts array<string>"),
+                                 spark.createDataFrame([(t,) for t in terms], "term string"))
+    expected = {t: sum(t in text or t in "b a" for text in texts) for t in terms}
+    assert {r.term: r.n_matching for r in found.collect()} == {t: n for t, n in expected.items() if n}
+
+
 def test_every_range_of_days(spark, scratch):
     rows, statuses = made_up_statuses(spark, 3000)
     authors = defaultdict(lambda: defaultdict(set))
