@@ -173,17 +173,15 @@ def _proposals(docs: DataFrame) -> DataFrame:
     return both.withColumn("touched", touched).checkpoint()
 
 
-def learn_judge(docs: DataFrame, sample: int = 20_000, precision: float = 0.99, id_column: str = "doc_id",
-                text_column: str = "text") -> Judge:
-    """Fit the trees on about ``sample`` examples, chosen by a hash, and set the threshold.
-
-    Half of them are changed strict spans and half other proposals; look-alikes, about as
-    many as changed spans, come on top.  A quarter is kept
-    out of training, with all changes of a span on the same side.  The threshold is the
-    lowest at which at least ``precision`` of what it selects there are changed spans.
-    If the sample lacks either sort, no proposal will count.
+def learn_judge(docs: DataFrame, precision: float = 0.99, id_column: str = "doc_id", text_column: str = "text") -> Judge:
+    """Fit the trees on all examples that the documents give, and set the threshold.
+
+    Examples are all changes of every strict span, look-alikes in its place, and other
+    proposals.  A quarter is kept out of training, with all changes of a span on the same
+    side.  The threshold is the lowest at which at least ``precision`` of what it selects
+    there are changed spans.  If the documents lack either sort, no proposal will count.
     """
-    return _learned(_proposals(_keyed(docs, id_column, text_column)), sample, precision)
+    return _learned(_proposals(_keyed(docs, id_column, text_column)), precision)
 
 
 def _in_place_of(strict: DataFrame, texts: Column, same_kind: bool) -> DataFrame:
@@ -197,26 +195,23 @@ def _in_place_of(strict: DataFrame, texts: Column, same_kind: bool) -> DataFrame
     return _loose(texts).where(kind & F.expr("start = key.begin AND end = key.stop")).withColumn("draw", F.col("key.draw"))
 
 
-def _learned(proposals: DataFrame, sample: int = 20_000, precision: float = 0.99) -> Judge:
-    drawn = proposals.withColumn("draw", F.pmod(F.xxhash64("key", "kind", "start"), F.lit(1_000_000)))
+def _learned(proposals: DataFrame, precision: float = 0.99) -> Judge:
+    drawn = proposals.withColumn("draw", F.pmod(F.xxhash64("key", "kind", "start"), F.lit(4)))
     strict = drawn.where("strict")
     # Plain digits are more often other numbers, so they teach even where they resemble personal data.
     others = drawn.where("NOT strict AND NOT touched AND (NOT resembles OR others = 0)")
-    ways = F.size(F.array_distinct(_changed()))
-    n_changed, n_others = strict.agg(F.sum(ways)).first()[0] or 0, others.count()
-    part = lambda rows, count: rows.where(F.col("draw") < min(1.0, sample / 2 / max(1, count)) * 1_000_000)
     labelled = lambda rows, label: rows.select(*FEATURES, "draw", F.lit(label).alias("label"))
-    some = part(strict, n_changed)
-    rows = (labelled(_in_place_of(some, _changed(), True), 1.0).unionByName(labelled(_in_place_of(some, _look_alikes(), False), 0.0))
-            .unionByName(labelled(part(others, n_others), 0.0)))
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select("features", "label", "draw")
-    rows = rows.coalesce(4).cache()
-    learned, kept_out = rows.where("draw % 4 > 0"), rows.where("draw % 4 = 0")
+    rows = (labelled(_in_place_of(strict, _changed(), True), 1.0).unionByName(labelled(_in_place_of(strict, _look_alikes(), False), 0.0))
+            .unionByName(labelled(others, 0.0)))
+    # Examples alike in all features are one row that weighs as much as they do together.
+    rows = rows.groupBy(*FEATURES, "draw", "label").agg(F.count("*").cast("double").alias("weight"))
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select("features", "label", "draw", "weight").cache()
+    learned, kept_out = rows.where("draw > 0"), rows.where("draw = 0")
     if learned.select("label").distinct().count() < 2:
         return Judge(None)
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=3).fit(learned)
-    chances = trees.transform(kept_out).select(vector_to_array("probability")[1].alias("chance"), "label")
-    steps = chances.groupBy(F.floor(F.col("chance") * 100).alias("step")).agg(F.sum("label"), F.count("*")).collect()
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=3, weightCol="weight").fit(learned)
+    chances = trees.transform(kept_out).select(vector_to_array("probability")[1].alias("chance"), "label", "weight")
+    steps = chances.groupBy(F.floor(F.col("chance") * 100).alias("step")).agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).collect()
     threshold, right, all_ = 2.0, 0.0, 0
     for step, changed, count in sorted(steps, reverse=True):
         right, all_ = right + changed, all_ + count

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from tagjoy.llm import personal
 from tagjoy.llm.personal import find_personal_data, learn_judge, redacted
 from tests.llm.corpus import ODD_TEXTS, frame
 
@@ -73,3 +74,17 @@ def test_repeated_rows_missing_ids_and_nothing_to_learn(spark):
     rows = find_personal_data(docs, judge).collect()
     assert sorted(len(r.spans) for r in rows) == [0, 1, 1, 1, 1]
     assert find_personal_data(docs.limit(0), learn_judge(docs.limit(0))).collect() == []
+
+
+def test_every_example_teaches(spark, monkeypatch):
+    taught = []
+
+    class Trees(personal.GBTClassifier):
+        def fit(self, rows):
+            taught.append(rows.selectExpr("sum(weight)").first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal, "GBTClassifier", Trees)
+    # Each number is proposed as an address, a card and a phone: 42,000 examples, of which a quarter is kept out.
+    assert learn_judge(frame(spark, ["word 7.1 " * 20] * 700 + ["mail a.b@c.example now"] * 20)).trees
+    assert 30_000 < taught[0] < 33_000
