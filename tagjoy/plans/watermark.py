@@ -15,7 +15,7 @@ the rows and the surviving rows reduce to the first score per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagjoy.functions.time import MICROS_PER_SECOND, epoch_micros
@@ -38,16 +38,23 @@ def batch_watermarks(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,
                             .alias("watermark_us"))
 
 
+def arrival_batch(batch_seconds: int = BATCH_SECONDS) -> Column:
+    """The number of the arrival batch that a row falls into."""
+    step, us = F.lit(batch_seconds * MICROS_PER_SECOND), epoch_micros("arrival_ts")
+    return ((us - F.pmod(us, step)) / step).cast("long")
+
+
+def is_straggler() -> Column:
+    """Whether a row's hour had ended at its batch's ``watermark_us``; without one it is in time."""
+    return F.coalesce(epoch_micros("hour_ts") + F.lit(3600 * MICROS_PER_SECOND) <= F.col("watermark_us"), F.lit(False))
+
+
 def with_watermark(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,
                    delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """Add each row's arrival ``batch`` and whether that batch's watermark drops it (``straggler``)."""
-    step = batch_seconds * MICROS_PER_SECOND
-    us = epoch_micros("arrival_ts")
-    batched = rows.withColumn("batch", ((us - F.pmod(us, F.lit(step))) / F.lit(step)).cast("long"))
+    batched = rows.withColumn("batch", arrival_batch(batch_seconds))
     marks = batch_watermarks(batched, batch_seconds, delay_seconds)
-    hour_end_us = epoch_micros("hour_ts") + F.lit(3600 * MICROS_PER_SECOND)
-    return batched.join(marks, "batch").withColumn(
-        "straggler", F.coalesce(hour_end_us <= F.col("watermark_us"), F.lit(False)))
+    return batched.join(marks, "batch").withColumn("straggler", is_straggler())
 
 
 def deciding_batches(rows: DataFrame, batch_seconds: int = BATCH_SECONDS,

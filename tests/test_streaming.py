@@ -205,3 +205,18 @@ def test_retried_batch_replaces_its_own_output(spark, scratch):
     assert results.count() == 4
     assert sorted(r.batch for r in results.select("batch").distinct().collect()) == [5, 6]
     assert spark.read.text(f"{scratch}/out/lines").count() == 4
+
+
+def test_a_micro_batch_of_many_hours_drops_the_same_stragglers(spark, scratch):
+    posts = sources.status_posts(made_up_statuses(spark))
+    for part in split_at(posts, START + dt.timedelta(hours=5)):
+        part.write.mode("append").parquet(f"{scratch}/landing")
+        with watermark_stream.current_batch_watermark(spark):
+            landed = sources.read_post_stream(spark, f"{scratch}/landing", 1000)
+            sources.run_to_completion(watermark_stream.timely_posts_stream(landed, f"{scratch}/timely", f"{scratch}/ckpt-timely"))
+            timely = watermark_stream.read_timely_posts(spark, f"{scratch}/timely")
+            sources.run_to_completion(watermark_stream.score_updates_stream(timely, f"{scratch}/out", f"{scratch}/ckpt"))
+    got, rows = watermark_stream.latest_scores(spark, f"{scratch}/out"), sliding.emoji_rows(posts)
+    want = watermark.watermarked_first_scores(rows)
+    assert watermark.with_watermark(rows).where("straggler").count() > 0
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
