@@ -38,7 +38,7 @@ def _words(column: pa.Array) -> tuple[tx.Words, np.ndarray]:
 
 
 def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text",
-                part_bytes: int = 4 << 20) -> DataFrame:
+                part_bytes: int = 2 << 20) -> DataFrame:
     """Write the index of all texts to ``path``, a new folder on shared storage, and return it.
 
     A term is a run of letters and digits, A-Z in lower case, with every character

@@ -43,7 +43,7 @@ class Pieces:
     """
 
     #: Runs of text remembered with their ids; beyond that the memory starts afresh.
-    KNOWN = 400_000
+    KNOWN = 100_000
 
     def __init__(self, model: bytes, merges: bool = True):
         self.merges = merges

@@ -27,7 +27,7 @@ _RADIX = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 512 << 10) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text, or one longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -129,7 +129,8 @@ def _powers(base: int, count: int) -> np.ndarray:
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of values[start:end] for each span, all from one running sum."""
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(_RADIX, len(values)), out=sums[1:])
+    np.multiply(values, _powers(_RADIX, len(values)), out=sums[1:])
+    np.cumsum(sums, out=sums)
     return mixed((sums[ends] - sums[starts]) * _powers(pow(_RADIX, -1, 2**64), len(values) + 1)[starts])
 
 
