@@ -9,14 +9,15 @@ number without its plus.  Against these stand proposals that don't look like per
 data, and look-alikes made for the purpose amid the same text: book numbers, time codes,
 opening hours, series of values, and words followed by "at" and a host.  Other proposals
 that no strict span confirms may be either and teach nothing.  A threshold,
-set on examples kept out of training so that nearly all it selects are changed spans,
-then admits further spans that only miss a detail of the rules.
+set on all examples, each judged by trees that did not learn from it, so that nearly all
+it selects are changed spans, then admits further spans that only miss a detail of the rules.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -177,9 +178,10 @@ def learn_judge(docs: DataFrame, precision: float = 0.99, id_column: str = "doc_
     """Fit the trees on all examples that the documents give, and set the threshold.
 
     Examples are all changes of every strict span, look-alikes in its place, and other
-    proposals.  A quarter is kept out of training, with all changes of a span on the same
-    side.  The threshold is the lowest at which at least ``precision`` of what it selects
-    there are changed spans.  If the documents lack either sort, no proposal will count.
+    proposals.  For the threshold, each half of them is judged by trees that learned from
+    the other, with all changes of a span on the same side.  It is the lowest at which at
+    least ``precision`` of what it selects are changed spans.  If either half lacks either
+    sort, no proposal will count.
     """
     return _learned(_proposals(_keyed(docs, id_column, text_column)), precision)
 
@@ -196,7 +198,7 @@ def _in_place_of(strict: DataFrame, texts: Column, same_kind: bool) -> DataFrame
 
 
 def _learned(proposals: DataFrame, precision: float = 0.99) -> Judge:
-    drawn = proposals.withColumn("draw", F.pmod(F.xxhash64("key", "kind", "start"), F.lit(4)))
+    drawn = proposals.withColumn("draw", F.pmod(F.xxhash64("key", "kind", "start"), F.lit(2)))
     strict = drawn.where("strict")
     # Plain digits are more often other numbers, so they teach even where they resemble personal data.
     others = drawn.where("NOT strict AND NOT touched AND (NOT resembles OR others = 0)")
@@ -206,17 +208,23 @@ def _learned(proposals: DataFrame, precision: float = 0.99) -> Judge:
     # Examples alike in all features are one row that weighs as much as they do together.
     rows = rows.groupBy(*FEATURES, "draw", "label").agg(F.count("*").cast("double").alias("weight"))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select("features", "label", "draw", "weight").cache()
-    learned, kept_out = rows.where("draw > 0"), rows.where("draw = 0")
-    if learned.select("label").distinct().count() < 2:
+    if rows.groupBy("draw").agg(F.countDistinct("label").alias("labels")).where("labels = 2").count() < 2:
+        rows.unpersist()
         return Judge(None)
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=3, weightCol="weight").fit(learned)
-    chances = trees.transform(kept_out).select(vector_to_array("probability")[1].alias("chance"), "label", "weight")
+    size = rows.count()
+    # Trees look for places to part the examples in a sample, unless there are as many rows as bins squared at most.
+    classifier = GBTClassifier(maxIter=10, maxDepth=4, maxBins=max(32, isqrt(size) + 1), seed=3, weightCol="weight")
+    examples = rows.coalesce(1 + size // 5_000)
+    halves = [examples.where(F.col("draw") == half) for half in (0, 1)]
+    judged = [classifier.fit(one).transform(other) for one, other in (halves, halves[::-1])]
+    chances = judged[0].unionByName(judged[1]).select(vector_to_array("probability")[1].alias("chance"), "label", "weight")
     steps = chances.groupBy(F.floor(F.col("chance") * 100).alias("step")).agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).collect()
     threshold, right, all_ = 2.0, 0.0, 0
     for step, changed, count in sorted(steps, reverse=True):
         right, all_ = right + changed, all_ + count
         if right >= precision * all_:
             threshold = step / 100
+    trees = classifier.fit(examples)
     rows.unpersist()
     return Judge(trees, max(threshold, 0.5))
 

@@ -82,9 +82,10 @@ def test_every_example_teaches(spark, monkeypatch):
     class Trees(personal.GBTClassifier):
         def fit(self, rows):
             taught.append(rows.selectExpr("sum(weight)").first()[0])
+            assert rows.count() <= self.getMaxBins() ** 2
             return super().fit(rows)
 
     monkeypatch.setattr(personal, "GBTClassifier", Trees)
-    # Each number is proposed as an address, a card and a phone: 42,000 examples, of which a quarter is kept out.
+    # Each number is proposed as an address, a card and a phone: 42,000 examples.  Each half sets the threshold for the other.
     assert learn_judge(frame(spark, ["word 7.1 " * 20] * 700 + ["mail a.b@c.example now"] * 20)).trees
-    assert 30_000 < taught[0] < 33_000
+    assert taught[0] + taught[1] == taught[2] and 42_000 < taught[2] < 42_500
