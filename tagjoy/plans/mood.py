@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagjoy.functions.runs import hashed_runs
 from tagjoy.session import new_run_dir
 from tagjoy.sources import tables
 
@@ -29,10 +29,10 @@ def first_texts(statuses: DataFrame) -> DataFrame:
     return first.select("status_id", F.col("first.text").alias("text"), F.contains("first.text", F.lit(":)")).alias("smiles"))
 
 
-def _characters(posts: DataFrame) -> DataFrame:
-    """Add the characters that count, after enough blanks that every text has a run."""
-    wording = F.regexp_replace("text", DISREGARDED, "")
-    return posts.withColumn("characters", F.split(F.concat(F.lit(" " * (RUN - 1)), wording), ""))
+def _worded(posts: DataFrame) -> DataFrame:
+    """Add the runs of characters that count, after enough blanks that every word has one."""
+    characters = F.concat(F.lit(" " * (RUN - 1)), F.regexp_replace("text", DISREGARDED, ""))
+    return posts.withColumn("wording", hashed_runs(characters, RUN, FEATURES))
 
 
 def learn_mood(posts: DataFrame) -> PipelineModel | None:
@@ -40,21 +40,19 @@ def learn_mood(posts: DataFrame) -> PipelineModel | None:
 
     The model can be saved with ``model.save(path)`` and loaded with ``PipelineModel.load(path)``.
     """
-    rows = _characters(posts.select("text", F.col("smiles").cast("double").alias("label")))
-    if rows.isEmpty():
+    if posts.isEmpty():
         return None
-    stages = [NGram(n=RUN, inputCol="characters", outputCol="runs"),
-              HashingTF(numFeatures=FEATURES, binary=True, inputCol="runs", outputCol="wording"),
-              LogisticRegression(featuresCol="wording", maxIter=20, regParam=0.02, rawPredictionCol="margin",
-                                 probabilityCol="chances", predictionCol="guess")]
-    return Pipeline(stages=stages).fit(rows)
+    rows = _worded(posts.select("text", F.col("smiles").cast("double").alias("label"))).select("label", "wording")
+    regression = LogisticRegression(featuresCol="wording", maxIter=20, regParam=0.02, rawPredictionCol="margin",
+                                    probabilityCol="chances", predictionCol="guess")
+    return Pipeline(stages=[regression]).fit(rows)
 
 
 def add_mood(posts: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``mood``, the chance from 0 to 1 that a post with such a text smiles; without a model it is even."""
     if model is None:
         return posts.withColumn("mood", F.lit(0.5))
-    scored = model.transform(_characters(posts)).withColumn("mood", vector_to_array("chances")[1])
+    scored = model.transform(_worded(posts)).withColumn("mood", vector_to_array("chances")[1])
     return scored.select(*posts.columns, "mood")
 
 
@@ -63,7 +61,8 @@ def post_mood(spark: SparkSession, folder: str) -> DataFrame:
 
     The model is saved and loaded again, as for posts that arrive later.
     """
-    posts = first_texts(tables.statuses(spark, folder)).withColumn("held_out", F.col("status_id") % 5 == 0)
+    posts = first_texts(tables.statuses(spark, folder)).checkpoint()
+    posts = posts.withColumn("held_out", F.col("status_id") % 5 == 0)
     model = learn_mood(posts.where("NOT held_out"))
     if model is not None:
         path = f"{new_run_dir(spark, 'post_mood')}/model"

@@ -3,8 +3,10 @@
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import functions as F
 
+from tagjoy.functions.runs import hashed_runs
 from tagjoy.plans import mood
 
 SCHEMA = "status_id long, text string, arrival_ts timestamp"
@@ -36,3 +38,18 @@ def test_wording_alone_decides_and_a_loaded_model_agrees(spark, scratch):
     assert {r.status_id: r.mood for r in again.collect()} == {i: r.mood for i, r in found.items()}
     assert mood.learn_mood(posts.limit(0)) is None
     assert mood.add_mood(posts, None).where(F.col("mood") != 0.5).isEmpty()
+
+
+def test_runs_are_those_of_sparks_own_features(spark):
+    texts = ["", "abc", "    ", "    what a day", "aaaaaaaaaaaa", "日本語とemoji \U0001F600\U0001F601é", "é" * 9, None, "x" * 600_000 + "yz"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").coalesce(1)
+    rows = rows.withColumn("found", hashed_runs(F.col("text"), 5, 1 << 18))
+    runs = NGram(n=5, inputCol="characters", outputCol="runs").transform(rows.withColumn("characters", F.split(F.coalesce("text", F.lit("")), "")))
+    both = HashingTF(numFeatures=1 << 18, binary=True, inputCol="runs", outputCol="wanted").transform(runs).select("found", "wanted").collect()
+    assert len(both) == len(texts) and all(r.found == r.wanted for r in both) and any(r.found.numNonzeros() > 9 for r in both)
+
+
+def test_features_are_not_made_run_by_run(spark):
+    """Objects for single runs take most of the time, so the saved model has no stage that makes them."""
+    posts = spark.createDataFrame([("a good day", True), ("rain", False)], "text string, smiles boolean")
+    assert [type(stage).__name__ for stage in mood.learn_mood(posts).stages] == ["LogisticRegressionModel"]
